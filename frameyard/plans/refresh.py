@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from frameyard.functions.dates import as_date
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
-from frameyard.operators.load import pending_days
+from frameyard.operators.load import DayRange, pending_days, upsert
 from frameyard.operators.quality import assert_clean, table_checks
 from frameyard.schemas import WAREHOUSE_TABLES
 from frameyard.sources.store import TableStore
@@ -219,3 +219,30 @@ def row_counts(store: TableStore, names=STEPS) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def restate_days(store: TableStore, sources: dict[str, DataFrame], name: str, start, end) -> DataFrame:
+    """Recompute the days start..end of a daily snapshot from the current sources.
+
+    Stored rows of those days are upserted by the fact's grain (new entities
+    are inserted); every other day keeps its rows. The days are swapped in
+    one atomic publish. Returns the fact's rows for those days.
+    """
+    start, end = as_date(start), as_date(end)
+    dim_date = store.read("dim_date")
+    day0, key0 = FX.calendar_keys(dim_date)
+    days = DayRange(start, end)
+    if name == "fact_mediafile_activity":
+        rows = FX.user_daily_activity(store.read("dim_user"), sources["mediafiles"], days, day0, key0)
+    elif name == "fact_album_stats":
+        rows = FX.album_daily_stats(store.read("dim_album"), sources["mediafiles_albums"], sources["mediafiles"], days, day0, key0)
+    else:
+        raise ValueError(f"{name} is not a daily snapshot")
+    decl = WAREHOUSE_TABLES[name]
+    grain = list(decl.unique[0])
+    measures = [c for c in decl.column_names if c not in grain]
+    lo, hi = key0 + (start - day0).days, key0 + (end - day0).days
+    stored = store.read(name).where(F.col("date_key").between(lo, hi))
+    merged = upsert(stored, rows, grain, measures, id_col=None)
+    store.replace_days(name, merged, [(lo, hi)])
+    return store.read(name).where(F.col("date_key").between(lo, hi))

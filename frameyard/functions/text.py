@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def split_names(text: Column) -> Column:
@@ -18,7 +19,7 @@ def split_names(text: Column) -> Column:
     return F.filter(items, lambda s: s != "")
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _casefold_trim(s: pd.Series) -> pd.Series:
     return s.map(lambda v: v.strip().casefold() if isinstance(v, str) else v)
 

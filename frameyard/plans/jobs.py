@@ -19,6 +19,7 @@ from frameyard.operators import analytics as A
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
 from frameyard.operators import ingest as I
+from frameyard.operators import propensity as P
 from frameyard.operators import quality as Q
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import stamp_date_key
@@ -434,3 +435,10 @@ def orphan_owner_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def email_case_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Emails that differ only by case or surrounding white space, stored or new."""
     return A.email_case_collisions(read_table(spark, folder, "users"), read_table(spark, folder, "feed_users_mediafiles"))
+
+
+def trash_propensity_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the 30-day trash model on stored files and score the upload feed's new files."""
+    f, t = _ingest_chain(spark, folder)
+    new_files = _files_all(f, t)[1]
+    return P.score(P.train(t["mediafiles"]), new_files)

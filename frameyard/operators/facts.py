@@ -221,20 +221,22 @@ def run_day_key(dim_date: DataFrame, run_date) -> int:
     return int(hit[0])
 
 
-def tag_added_events(bridge: DataFrame, dim_date: DataFrame, run_date) -> DataFrame:
+def tag_added_events(bridge: DataFrame, dim_date: DataFrame, run_date, run_key: int | None = None) -> DataFrame:
     """One 'Tag added' event per bridge row that started on run_date and is still current."""
     rows = bridge.where((F.col("start_date") == F.lit(as_date(run_date))) & F.col("is_current"))
-    return _events(rows, dim_date, run_date, TAG_ADDED)
+    return _events(rows, dim_date, run_date, TAG_ADDED, run_key)
 
 
-def tag_removed_events(bridge: DataFrame, dim_date: DataFrame, run_date) -> DataFrame:
+def tag_removed_events(bridge: DataFrame, dim_date: DataFrame, run_date, run_key: int | None = None) -> DataFrame:
     """One 'Tag removed' event per bridge row closed on run_date."""
     rows = bridge.where(~F.col("is_current") & (F.col("end_date") == F.lit(as_date(run_date))))
-    return _events(rows, dim_date, run_date, TAG_REMOVED)
+    return _events(rows, dim_date, run_date, TAG_REMOVED, run_key)
 
 
-def _events(rows: DataFrame, dim_date: DataFrame, run_date, kind: str) -> DataFrame:
-    return stamp_date_key(rows, dim_date, run_date).select(
+def _events(rows: DataFrame, dim_date: DataFrame, run_date, kind: str, run_key: int | None) -> DataFrame:
+    """Events stamped with the run day's calendar key (looked up unless `run_key` is given)."""
+    stamped = stamp_date_key(rows, dim_date, run_date) if run_key is None else rows.withColumn("date_key", F.lit(int(run_key)).cast("long"))
+    return stamped.select(
         "date_key",
         F.col("id").alias("bridge_tag_key"),
         F.lit(kind).alias("event_type"),

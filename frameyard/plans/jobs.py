@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frameyard.functions.dates import as_date
 from frameyard.operators import analytics as A
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX

@@ -190,8 +190,8 @@ class Refresh:
         dim_date = self.read("dim_date")
         key = FX.run_day_key(dim_date, self.run_date)
         bridge = self.read("bridge_tags_mediafiles")
-        events = FX.tag_added_events(bridge, dim_date, self.run_date).unionByName(
-            FX.tag_removed_events(bridge, dim_date, self.run_date)
+        events = FX.tag_added_events(bridge, dim_date, self.run_date, key).unionByName(
+            FX.tag_removed_events(bridge, dim_date, self.run_date, key)
         )
         self._publish([("days", "fact_tagging_activity", events, [(key, key)])])
 

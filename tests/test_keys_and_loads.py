@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import LoadError, first_per_key, insert_if_absent, load_counts, upsert

@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from frameyard.operators.analytics import approx_daily_active_uploaders, approx_trash_delay_quantiles, connected_components
 from frameyard.operators.propensity import score, train

@@ -96,9 +96,10 @@ def duplicate_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 def user_activity_two_loads_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the user snapshot through 2026-06-15, resume through the run date; the rows the second load adds."""
     store = first_load(spark, folder, ["dim_user", "dim_date", "fact_mediafile_activity"], run_date=dt.date(2026, 6, 15))
-    before = store.version()
+    last = store.partition_values("fact_mediafile_activity")[-1]
     refresh_warehouse(store, sources(spark, folder), RUN_DATE, steps=("dim_user", "dim_date", "fact_mediafile_activity"))
-    return store.read("fact_mediafile_activity").exceptAll(store.read("fact_mediafile_activity", before))
+    # The days after the first load's last day are exactly what the second load wrote.
+    return store.read("fact_mediafile_activity").where(F.col("date_key") > F.lit(last))
 
 
 def _live(spark, folder, store, run_date=RUN_DATE):

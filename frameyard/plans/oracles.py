@@ -275,7 +275,24 @@ UNION ALL SELECT 'duplicates.mediafile_2_id', count(*) FILTER (WHERE mediafile_2
 UNION ALL SELECT 'user_preferences.user_id', count(*) FILTER (WHERE user_id NOT IN (SELECT id FROM users))::BIGINT FROM user_preferences
 """
 
+SECOND_LOAD_DAYS_SQL = f"SELECT * FROM ({DAILY_USER_ACTIVITY_SQL}) a WHERE date_key BETWEEN 2359 AND 2373"
+
+_LIVE_ON = """SELECT l.id AS mediafiles_tags_id, mf.k AS mediafile_key, t.k AS tag_key
+FROM mediafiles_tags l
+JOIN (SELECT id, trashed_datetime, row_number() OVER (ORDER BY id)::BIGINT AS k FROM mediafiles) mf ON mf.id = l.mediafile_id
+JOIN (SELECT id, row_number() OVER (ORDER BY id)::BIGINT AS k FROM tags WHERE user_id IN (SELECT id FROM users)) t ON t.id = l.tag_id
+WHERE mf.trashed_datetime IS NULL OR mf.trashed_datetime >= TIMESTAMPTZ '{end}'"""
+
+REMOVED_ON_RUN_DAY_SQL = f"""
+WITH first AS (SELECT row_number() OVER (ORDER BY mediafiles_tags_id)::BIGINT AS id, * FROM ({_LIVE_ON.format(end="2026-06-02 00:00:00+00")}) a),
+later AS ({_LIVE_ON.format(end="2026-07-01 00:00:00+00")})
+SELECT 2373::BIGINT AS date_key, f.id AS bridge_tag_key, 'Tag removed' AS event_type, 1::BIGINT AS event_count
+FROM first f WHERE NOT EXISTS (SELECT 1 FROM later l WHERE l.mediafile_key = f.mediafile_key AND l.tag_key = f.tag_key)
+"""
+
 ORACLES = {
+    "user_activity_two_loads": SECOND_LOAD_DAYS_SQL,
+    "tag_removed_events": REMOVED_ON_RUN_DAY_SQL,
     "user_daily_activity": DAILY_USER_ACTIVITY_SQL,
     "album_daily_stats": DAILY_ALBUM_STATS_SQL,
     "duplicate_snapshot": DUPLICATE_PAIRS_ON_RUN_DAY_SQL,

@@ -290,7 +290,136 @@ SELECT 2373::BIGINT AS date_key, f.id AS bridge_tag_key, 'Tag removed' AS event_
 FROM first f WHERE NOT EXISTS (SELECT 1 FROM later l WHERE l.mediafile_key = f.mediafile_key AND l.tag_key = f.tag_key)
 """
 
+# Row counts of a first load on 2026-06-30: one row per entity for dimensions, entities x 2,372
+# days for the daily snapshots, one pair row and one 'Tag added' event per live link.
+FIRST_LOAD_ROW_COUNTS_SQL = f"""
+WITH live AS ({LIVE_TAG_LINKS_SQL}),
+days AS (SELECT (DATE '2026-06-30' - DATE '2020-01-02' + 1) AS n),
+owned_albums AS (SELECT count(*) AS n FROM albums WHERE user_id IN (SELECT id FROM users))
+SELECT 'dim_user' AS table_name, (SELECT count(*) FROM users)::BIGINT AS rows
+UNION ALL SELECT 'dim_date', (DATE '2031-06-30' - DATE '2020-01-01' + 1)::BIGINT
+UNION ALL SELECT 'dim_mediafile', (SELECT count(*) FROM mediafiles)::BIGINT
+UNION ALL SELECT 'dim_album', (SELECT n FROM owned_albums)::BIGINT
+UNION ALL SELECT 'dim_tag', (SELECT count(*) FROM tags WHERE user_id IN (SELECT id FROM users))::BIGINT
+UNION ALL SELECT 'dim_user_preferences', (SELECT count(*) FROM user_preferences WHERE user_id IN (SELECT id FROM users))::BIGINT
+UNION ALL SELECT 'bridge_tags_mediafiles', (SELECT count(*) FROM live)::BIGINT
+UNION ALL SELECT 'fact_album_stats', ((SELECT n FROM owned_albums) * (SELECT n FROM days))::BIGINT
+UNION ALL SELECT 'fact_mediafile_activity', ((SELECT count(*) FROM users) * (SELECT n FROM days))::BIGINT
+UNION ALL SELECT 'fact_duplicate_mediafiles', (SELECT count(*) FROM ({DUPLICATE_PAIRS_ON_RUN_DAY_SQL}) d)::BIGINT
+UNION ALL SELECT 'fact_tagging_activity', (SELECT count(*) FROM live)::BIGINT
+"""
+
+SAME_DAY_RERUN_SQL = f"""
+SELECT table_name, rows AS rows_first, rows AS rows_second, 0::BIGINT AS changed_rows FROM ({FIRST_LOAD_ROW_COUNTS_SQL}) c
+"""
+
+FEED_LOAD_REPORT_SQL = f"""
+WITH before AS (
+  SELECT 'users' AS table_name, (SELECT count(*) FROM users) AS b, (SELECT count(*) FROM ({NEW_USERS_SQL}) x) AS i
+  UNION ALL SELECT 'mediafiles', (SELECT count(*) FROM mediafiles), (SELECT count(*) FROM ({NEW_FILES_SQL}) x)
+  UNION ALL SELECT 'albums', (SELECT count(*) FROM albums), (SELECT count(*) FROM ({NEW_ALBUMS_SQL}) x)
+  UNION ALL SELECT 'mediafiles_albums', (SELECT count(*) FROM mediafiles_albums), (SELECT count(*) FROM ({NEW_ALBUM_LINKS_SQL}) x)
+  UNION ALL SELECT 'tags', (SELECT count(*) FROM tags), (SELECT count(*) FROM ({NEW_TAGS_SQL}) x)
+  UNION ALL SELECT 'mediafiles_tags', (SELECT count(*) FROM mediafiles_tags), (SELECT count(*) FROM ({NEW_TAG_LINKS_SQL}) x)
+  UNION ALL SELECT 'duplicates', (SELECT count(*) FROM duplicates), (SELECT count(*) FROM ({NEW_DUPLICATE_PAIRS_SQL}) x)
+  UNION ALL SELECT 'user_preferences', (SELECT count(*) FROM user_preferences), (SELECT count(*) FROM ({NEW_PREFERENCES_SQL}) x))
+SELECT table_name, b::BIGINT AS rows_before, i::BIGINT AS rows_inserted, (b + i)::BIGINT AS rows_after FROM before
+"""
+
+# Links live on 2026-06-01 get bridge ids by link id; a link leaves on the UTC day its file is trashed.
+_JUNE_LIVE = """june AS (
+  SELECT row_number() OVER (ORDER BY l.id)::BIGINT AS id, CAST(timezone('UTC', mf.trashed_datetime) AS DATE) AS tr_day
+  FROM mediafiles_tags l
+  JOIN (SELECT id, trashed_datetime FROM mediafiles) mf ON mf.id = l.mediafile_id
+  JOIN (SELECT id FROM tags WHERE user_id IN (SELECT id FROM users)) t ON t.id = l.tag_id
+  WHERE mf.trashed_datetime IS NULL OR mf.trashed_datetime >= TIMESTAMPTZ '2026-06-02 00:00:00+00')"""
+
+DAILY_TAGGING_JUNE_SQL = f"""
+WITH {_JUNE_LIVE}
+SELECT 2344::BIGINT AS date_key, id AS bridge_tag_key, 'Tag added' AS event_type, 1::BIGINT AS event_count FROM june
+UNION ALL
+SELECT (tr_day - DATE '2020-01-01' + 1)::BIGINT, id, 'Tag removed', 1::BIGINT FROM june WHERE tr_day BETWEEN DATE '2026-06-02' AND DATE '2026-06-30'
+"""
+
+BRIDGE_CLOSED_ON_RUN_DAY_SQL = f"""
+WITH {_JUNE_LIVE.replace("row_number() OVER (ORDER BY l.id)::BIGINT AS id,", "row_number() OVER (ORDER BY l.id)::BIGINT AS id, l.id AS link_id, mf.id AS file_id, t.id AS tag_id,")},
+mk AS (SELECT id, row_number() OVER (ORDER BY id)::BIGINT AS k FROM mediafiles),
+tk AS (SELECT id, row_number() OVER (ORDER BY id)::BIGINT AS k FROM tags WHERE user_id IN (SELECT id FROM users)),
+gone AS (SELECT *, tr_day IS NOT NULL AND tr_day <= DATE '2026-06-30' AS closed FROM june)
+SELECT g.id, g.link_id AS mediafiles_tags_id, mk.k AS mediafile_key, tk.k AS tag_key, DATE '2026-06-01' AS start_date,
+       CASE WHEN closed THEN DATE '2026-06-30' END AS end_date, NOT closed AS is_current
+FROM gone g JOIN mk ON mk.id = g.file_id JOIN tk ON tk.id = g.tag_id
+"""
+
+SOURCE_NOT_NULL_SQL = """
+SELECT 'users' AS table_name, 'id' AS column_name, count(*) FILTER (WHERE id IS NULL)::BIGINT AS null_rows, 0::BIGINT AS empty_rows FROM users
+UNION ALL SELECT 'users', 'email', count(*) FILTER (WHERE email IS NULL), 0 FROM users
+UNION ALL SELECT 'users', 'display_name', count(*) FILTER (WHERE display_name IS NULL), 0 FROM users
+UNION ALL SELECT 'mediafiles', 'id', count(*) FILTER (WHERE id IS NULL), 0 FROM mediafiles
+UNION ALL SELECT 'mediafiles', 'user_id', count(*) FILTER (WHERE user_id IS NULL), 0 FROM mediafiles
+UNION ALL SELECT 'mediafiles', 'object_storage_url', count(*) FILTER (WHERE object_storage_url IS NULL), 0 FROM mediafiles
+UNION ALL SELECT 'mediafiles', 'is_favorite', count(*) FILTER (WHERE is_favorite IS NULL), 0 FROM mediafiles
+UNION ALL SELECT 'mediafiles', 'uploaded_datetime', count(*) FILTER (WHERE uploaded_datetime IS NULL), 0 FROM mediafiles
+""" + "".join(
+    f"UNION ALL SELECT '{t}', '{c}', count(*) FILTER (WHERE {c} IS NULL), 0 FROM {t}\n"
+    for t in ("albums", "tags")
+    for c in ("id", "user_id", "name", "created_datetime", "updated_datetime", "viewed_datetime")
+) + "".join(
+    f"UNION ALL SELECT '{t}', '{c}', count(*) FILTER (WHERE {c} IS NULL), 0 FROM {t}\n"
+    for t, cols in (
+        ("mediafiles_albums", ("id", "mediafile_id", "album_id")),
+        ("mediafiles_tags", ("id", "mediafile_id", "tag_id")),
+        ("duplicates", ("id", "mediafile_1_id", "mediafile_2_id")),
+        ("user_preferences", ("id", "user_id", "is_dark_theme", "is_ai_allowed")),
+    )
+    for c in cols
+) + "".join(
+    f"UNION ALL SELECT '{t}', '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FILTER (WHERE {c} = '') FROM {t}\n"
+    for t, cols in (
+        ("feed_users_mediafiles", ("user_name", "user_email", "object_storage_url", "is_favorite", "uploaded_datetime")),
+        ("feed_user_preferences", ("user_email", "dark_theme", "is_ai")),
+    )
+    for c in cols
+)
+
+
+def _dups(rule: str, table: str, cols: tuple[str, ...]) -> str:
+    key = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in cols)
+    nn = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return f"SELECT '{rule}' AS rule, {key} AS key_value, count(*)::BIGINT AS occurrences FROM {table} WHERE {nn} GROUP BY {', '.join(cols)} HAVING count(*) > 1"
+
+
+_UNIQUE_RULES = [(f"{t}.id", t, ("id",)) for t in (
+    "users", "mediafiles", "albums", "tags", "mediafiles_albums", "mediafiles_tags", "duplicates", "user_preferences")] + [
+    ("users.email", "users", ("email",)),
+    ("mediafiles.object_storage_url", "mediafiles", ("object_storage_url",)),
+    ("albums.user_id,name", "albums", ("user_id", "name")),
+    ("tags.user_id,name", "tags", ("user_id", "name")),
+    ("mediafiles_albums.mediafile_id,album_id", "mediafiles_albums", ("mediafile_id", "album_id")),
+    ("mediafiles_tags.mediafile_id,tag_id", "mediafiles_tags", ("mediafile_id", "tag_id")),
+    ("duplicates.mediafile_1_id,mediafile_2_id", "duplicates", ("mediafile_1_id", "mediafile_2_id")),
+    ("user_preferences.user_id", "user_preferences", ("user_id",)),
+    ("feed_users_mediafiles.object_storage_url", "feed_users_mediafiles", ("object_storage_url",)),
+    ("feed_user_preferences.user_email", "feed_user_preferences", ("user_email",)),
+]
+REPEATED_KEYS_SQL = "\nUNION ALL\n".join(_dups(*r) for r in _UNIQUE_RULES)
+
+FIRST_PREFERENCE_VERSIONS_CLOSED_SQL = """
+WITH u AS (SELECT id AS user_id, row_number() OVER (ORDER BY id)::BIGINT AS user_key FROM users)
+SELECT row_number() OVER (ORDER BY p.id)::BIGINT AS id, p.id AS user_preferences_id, u.user_key, DATE '2026-06-15' AS start_date,
+       CASE WHEN p.id % 5 = 0 THEN DATE '2026-06-30' END AS end_date, p.id % 5 <> 0 AS is_current, p.is_dark_theme, p.is_ai_allowed
+FROM user_preferences p JOIN u ON u.user_id = p.user_id
+"""
+
 ORACLES = {
+    "refresh_warehouse": FIRST_LOAD_ROW_COUNTS_SQL,
+    "refresh_same_day_rerun": SAME_DAY_RERUN_SQL,
+    "ingest_feeds": FEED_LOAD_REPORT_SQL,
+    "tagging_activity_over_days": DAILY_TAGGING_JUNE_SQL,
+    "tagging_replace_day": DAILY_TAGGING_JUNE_SQL,
+    "bridge_close": BRIDGE_CLOSED_ON_RUN_DAY_SQL,
+    "check_not_null": SOURCE_NOT_NULL_SQL,
+    "check_unique": REPEATED_KEYS_SQL,
     "user_activity_two_loads": SECOND_LOAD_DAYS_SQL,
     "tag_removed_events": REMOVED_ON_RUN_DAY_SQL,
     "user_daily_activity": DAILY_USER_ACTIVITY_SQL,

@@ -290,6 +290,42 @@ SELECT 2373::BIGINT AS date_key, f.id AS bridge_tag_key, 'Tag removed' AS event_
 FROM first f WHERE NOT EXISTS (SELECT 1 FROM later l WHERE l.mediafile_key = f.mediafile_key AND l.tag_key = f.tag_key)
 """
 
+_ISO = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$'"
+
+
+def _bad_ts(c: str) -> str:
+    return (
+        f"({c} IS NOT NULL AND {c} <> '' AND (NOT regexp_full_match({c}, {_ISO}) OR "
+        f"TRY_CAST(CASE WHEN regexp_matches({c}, '(Z|[+-][0-9][0-9](:?[0-9][0-9])?)$') THEN {c} ELSE {c} || '+00' END AS TIMESTAMPTZ) IS NULL))"
+    )
+
+
+FEED_RULE_BREAKS_SQL = f"""
+WITH v AS (
+  SELECT 'feed_users_mediafiles' AS feed_name, 'required_missing' AS rule, c AS value
+  FROM feed_users_mediafiles, (VALUES ('user_email'), ('object_storage_url'), ('is_favorite'), ('uploaded_datetime')) cols(c)
+  WHERE CASE c WHEN 'user_email' THEN user_email WHEN 'object_storage_url' THEN object_storage_url
+               WHEN 'is_favorite' THEN is_favorite ELSE uploaded_datetime END IS NULL
+     OR CASE c WHEN 'user_email' THEN user_email WHEN 'object_storage_url' THEN object_storage_url
+               WHEN 'is_favorite' THEN is_favorite ELSE uploaded_datetime END = ''
+  UNION ALL SELECT 'feed_users_mediafiles', 'bad_boolean', is_favorite FROM feed_users_mediafiles
+  WHERE is_favorite IS NOT NULL AND is_favorite <> '' AND ({_BOOL.format(c="is_favorite")}) IS NULL
+  UNION ALL SELECT 'feed_users_mediafiles', 'bad_timestamp', trashed_datetime FROM feed_users_mediafiles WHERE {_bad_ts("trashed_datetime")}
+  UNION ALL SELECT 'feed_users_mediafiles', 'bad_timestamp', uploaded_datetime FROM feed_users_mediafiles WHERE {_bad_ts("uploaded_datetime")}
+  UNION ALL SELECT 'feed_duplicates', 'required_missing', 'object_storage_url_1' FROM feed_duplicates WHERE object_storage_url_1 IS NULL
+  UNION ALL SELECT 'feed_duplicates', 'required_missing', 'object_storage_url_2' FROM feed_duplicates WHERE object_storage_url_2 IS NULL
+  UNION ALL SELECT 'feed_duplicates', 'self_pair', object_storage_url_1 FROM feed_duplicates WHERE object_storage_url_1 = object_storage_url_2
+  UNION ALL SELECT 'feed_user_preferences', 'bad_boolean', dark_theme FROM feed_user_preferences
+  WHERE dark_theme IS NOT NULL AND ({_BOOL.format(c="dark_theme")}) IS NULL
+  UNION ALL SELECT 'feed_user_preferences', 'bad_boolean', is_ai FROM feed_user_preferences
+  WHERE is_ai IS NOT NULL AND ({_BOOL.format(c="is_ai")}) IS NULL)
+SELECT feed_name, rule, value, count(*)::BIGINT AS rows FROM v GROUP BY 1, 2, 3
+UNION ALL
+SELECT 'feed_users_mediafiles', 'email_two_names', user_email, count(*)::BIGINT FROM feed_users_mediafiles
+WHERE user_email IS NOT NULL AND user_email NOT IN (SELECT email FROM users)
+GROUP BY user_email HAVING count(DISTINCT user_name) >= 2
+"""
+
 # Row counts of a first load on 2026-06-30: one row per entity for dimensions, entities x 2,372
 # days for the daily snapshots, one pair row and one 'Tag added' event per live link.
 FIRST_LOAD_ROW_COUNTS_SQL = f"""
@@ -420,6 +456,7 @@ ORACLES = {
     "bridge_close": BRIDGE_CLOSED_ON_RUN_DAY_SQL,
     "check_not_null": SOURCE_NOT_NULL_SQL,
     "check_unique": REPEATED_KEYS_SQL,
+    "feed_validation_report": FEED_RULE_BREAKS_SQL,
     "user_activity_two_loads": SECOND_LOAD_DAYS_SQL,
     "tag_removed_events": REMOVED_ON_RUN_DAY_SQL,
     "user_daily_activity": DAILY_USER_ACTIVITY_SQL,

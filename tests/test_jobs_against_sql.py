@@ -35,6 +35,12 @@ FAST = [
     "monthly_activity_rollup",
     "check_foreign_key",
     "user_daily_activity",
+    "check_not_null",
+    "check_unique",
+    "feed_validation_report",
+    "bridge_close",
+    "tag_removed_events",
+    "ingest_feeds",
 ]
 
 

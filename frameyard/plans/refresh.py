@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from frameyard.functions.dates import as_date
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
-from frameyard.operators.load import DayRange, pending_days, upsert
+from frameyard.operators.load import DayRange, load_counts, pending_days, upsert
 from frameyard.operators.quality import assert_clean, table_checks
 from frameyard.schemas import WAREHOUSE_TABLES
 from frameyard.sources.store import TableStore
@@ -66,6 +66,10 @@ class RefreshOptions:
     steps: tuple[str, ...] = STEPS
     log: list[tuple[str, str]] = field(default_factory=list)
     timings: dict[str, float] = field(default_factory=dict)
+    # Compare each published table with its previous version and keep the
+    # totals (inserted, updated, deleted, closed, unchanged, removed) per step.
+    report_counts: bool = False
+    counts: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class Refresh:
@@ -94,6 +98,9 @@ class Refresh:
             if self.opt.verify:
                 for _, name, _, _ in changes:
                     self._verify(tx, name)
+            if self.opt.report_counts:
+                for _, name, _, _ in changes:
+                    self.opt.counts[name] = self._counts(tx, name)
 
     def _verify(self, tx, name: str) -> None:
         pending = tx.read(name)
@@ -106,6 +113,17 @@ class Refresh:
             return
         assert_clean(table_checks(name, pending, decl, parents), f"refresh step {name}")
 
+    def _counts(self, tx, name: str) -> dict[str, int]:
+        decl = WAREHOUSE_TABLES[name]
+        if decl.partition_by:
+            # Facts only gain or swap days: the rows written are the step's total.
+            return {"inserted": tx.read_new(name).count()}
+        key = ["id"] if "id" in decl.column_names else list(decl.unique[0])
+        flags = {"deleted_flag": "is_deleted" if "is_deleted" in decl.column_names else None,
+                 "closed_flag": "is_current" if "is_current" in decl.column_names else None}
+        row = load_counts(self.read(name), tx.read(name), key, **flags).first()
+        return row.asDict()
+
     # ----- steps -------------------------------------------------------------------
     def dim_user(self):
         nxt = D.dim_user_upsert(self.read("dim_user"), self.src["users"])

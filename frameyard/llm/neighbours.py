@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from frameyard.llm.common import staged
 
-#: Entries of a cell are compared in blocks of about this many.
+#: Entries are compared in blocks of about this many: several cells together, or parts of a large one.
 BLOCK = 2048
 
 
@@ -66,14 +66,26 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, population: np.ndarray,
     return cells
 
 
-def search(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int = 32, sample: int = 20_000, share: float = 0.1) -> DataFrame:
+def blocks_of(population: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each cell, neighbours filling one up to a block together, and the number of parts of each group."""
+    groups, sizes = np.zeros(len(population), int), [0]
+    for cell, n in enumerate(population):
+        if sizes[-1] and sizes[-1] + n > BLOCK:
+            sizes.append(0)
+        groups[cell] = len(sizes) - 1
+        sizes[-1] += n
+    return groups, np.maximum(np.array(sizes) // BLOCK, 1)
+
+
+def search(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int = 64, sample: int = 20_000, share: float = 0.45) -> DataFrame:
     """The `k` nearest rows of each query row among all other rows, by Euclidean distance.
 
     `vectors` has vec_id and embedding. Both halves of the vectors are quantised
     apart, on about `sample` rows, and every row is indexed under its pair of
     centroids. A query visits pairs by summed distance until they hold `share` of all
     rows, and at least 20 `k`, and ranks every entry of the visited pairs by exact
-    distance.
+    distance. The default share finds over nine tenths of the true neighbours even
+    where vectors form no clusters; clustered ones need a few hundredths.
 
     Returns query_id, rank, vec_id, score, nearest first, ties to the smaller
     vec_id. Vectors that are null, zero, of another length than most of the first
@@ -104,51 +116,51 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int = 3
     population = np.zeros(len(books[0]) * len(books[1]), int)
     for r in entries.groupBy("cell").count().collect():  # one row per pair of centroids
         population[r.cell] = r["count"]
-    wanted, blocks = max(20 * k, share * population.sum()), np.maximum(population // BLOCK, 1)
+    wanted, (groups, parts) = max(20 * k, share * population.sum()), blocks_of(population)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one, two = shared.value
         for batch in batches:
             points = np.array(batch.column(1).to_pylist(), float).reshape(-1, size)
             for i, (a, b) in enumerate(zip(squared(points[:, :half], one), squared(points[:, half:], two))):
-                cells = nearest_cells(a, b, population, wanted + 1)
-                pairs = [(c, s) for c in cells for s in range(blocks[c])]
-                n = len(pairs)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p[0] for p in pairs], pa.int64()), pa.array([p[1] for p in pairs], pa.int64()), pa.array([True] * n), batch.column(0).take(pa.array([i] * n)), batch.column(1).take(pa.array([i] * n))],
-                    ["cell", "block", "is_query", "vec_id", "point"],
-                )
-
-    schema = "cell long, block long, is_query boolean, vec_id long, point array<double>"
+                cells = np.sort(nearest_cells(a, b, population, wanted + 1))
+                visited, first = np.unique(groups[cells], return_index=True)
+                rows = [(g, part, c.tolist()) for g, c in zip(visited.tolist(), np.split(cells, first[1:])) for part in range(parts[g])]
+                own = pa.array([i] * len(rows))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())))]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([True] * len(rows)), batch.column(0).take(own), batch.column(1).take(own)], ["group", "part", "cells", "is_query", "vec_id", "point"])
+
+    schema = "group long, part long, cells array<long>, is_query boolean, vec_id long, point array<double>"
     probes = entries.where("is_query").select("vec_id", "point").mapInArrow(probe, schema)
-    many = F.greatest(F.floor(F.col("count") / BLOCK), F.lit(1))
-    counts = spark.createDataFrame([(c, int(n)) for c, n in enumerate(population) if n], "cell long, count long")
-    stored = entries.join(F.broadcast(counts), "cell").select("cell", F.pmod(F.xxhash64("vec_id"), many).alias("block"), F.lit(False).alias("is_query"), "vec_id", "point")
+    homes = spark.createDataFrame([(c, int(g), int(parts[g])) for c, g in enumerate(groups) if population[c]], "cell long, group long, parts long")
+    part = F.pmod(F.xxhash64("vec_id"), F.col("parts")).alias("part")
+    stored = entries.join(F.broadcast(homes), "cell").select("group", part, F.array("cell").alias("cells"), F.lit(False).alias("is_query"), "vec_id", "point")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Entries of a block come before the queries that visit it."""
-        here, ids, points = None, [], []
+        here, ids, points, homes = None, [], [], []
         for batch in batches:
-            cells, places, asks, names = (batch.column(i).to_pylist() for i in range(4))
-            own = np.array(batch.column(4).to_pylist(), float).reshape(-1, size)
+            groups, places, cells, asks, names = (batch.column(i).to_pylist() for i in range(5))
+            own = np.array(batch.column(5).to_pylist(), float).reshape(-1, size)
             out = []
-            for i, at in enumerate(zip(cells, places)):
+            for i, at in enumerate(zip(groups, places)):
                 if at != here:
-                    here, ids, points = at, [], []
+                    here, ids, points, homes = at, [], [], []
                 if not asks[i]:
                     ids.append(names[i])
                     points.append(own[i])
+                    homes.append(cells[i][0])
                 elif len(ids):
                     if isinstance(points, list):
-                        points, ids = np.array(points), np.array(ids)
-                    far = np.sqrt(((points - own[i]) ** 2).sum(1))
-                    others = np.flatnonzero(ids != names[i])
-                    best = others[np.lexsort((ids[others], far[others]))[:k]]
-                    out += [(names[i], int(ids[j]), float(far[j])) for j in best]
+                        points, ids, homes = np.array(points), np.array(ids), np.array(homes)
+                    near = np.flatnonzero(np.isin(homes, cells[i]) & (ids != names[i]))
+                    far = np.sqrt(((points[near] - own[i]) ** 2).sum(1))
+                    best = np.lexsort((ids[near], far))[:k]
+                    out += [(names[i], int(ids[near[j]]), float(far[j])) for j in best]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
-    met = stored.unionByName(probes).repartition("cell", "block").sortWithinPartitions("cell", "block", "is_query")
+    met = stored.unionByName(probes).repartition("group", "part").sortWithinPartitions("group", "part", "is_query")
     ranked = met.mapInArrow(rank, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

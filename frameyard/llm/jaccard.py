@@ -23,8 +23,8 @@ from frameyard.llm.shingles import runs, shingle_sets, word_hashes
 SLOTS = 1 << 24
 #: A shingle is frequent if each of its words occurs 2**FREQUENT times or more, so fewer documents than that share a rare one.
 FREQUENT = 6
-#: Sets are compared by their token counts in this many cells before they are compared in full.
-CELLS = 64
+#: Sets are compared by sketches of this many bits before they are compared in full.
+BITS = 1024
 #: Members of a bucket are compared in blocks of this many.
 BLOCK = 4096
 
@@ -83,7 +83,11 @@ def lowest_linked(percent: int) -> int:
 
 
 def signature(words: np.ndarray, width: int, sizes: np.ndarray, percent: int) -> tuple[int, int | None, np.ndarray, bytes]:
-    """Number of shingles, hash of the set, index keys and cell counts of one text's words."""
+    """Number of shingles, hash of the set, index keys and sketch of one text's words.
+
+    A bit of the sketch tells whether an odd number of tokens falls on it, so two
+    sketches differ in no more bits than their sets differ in tokens.
+    """
     if not len(words):
         return 0, None, words, b""
     width = min(width, len(words))
@@ -92,59 +96,59 @@ def signature(words: np.ndarray, width: int, sizes: np.ndarray, percent: int) ->
     least = np.minimum.reduce([common[k : len(hashes) + k] for k in range(width)])
     tokens = np.unique((least.astype(np.uint64) << np.uint64(58)) | (hashes >> np.uint64(6)))
     n, whole = len(tokens), int(mix(np.bitwise_xor.reduce(mix(tokens))[None] + np.uint64(len(tokens)))[0].astype(np.int64))
-    cells = np.minimum(np.bincount((tokens & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+    sketch = np.packbits(np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
     if n < lowest_linked(percent):
-        return n, whole, tokens[:0], cells
+        return n, whole, tokens[:0], sketch
     missing = n - needed(n, percent) + 1
     rare = int(np.searchsorted(tokens, np.uint64(FREQUENT << 58)))
     keys = tokens[: min(rare, missing)]
     keys = keys[np.searchsorted(keys, np.uint64(1 << 58)) :]  # a word that occurs once is in no other text
     if rare < missing:
         keys = np.concatenate([keys, pair_keys(tokens[rare:], missing - rare, n, percent)])
-    return n, whole, keys, cells
+    return n, whole, keys, sketch
 
 
 def marked(docs: DataFrame, sizes: np.ndarray, width: int, percent: int) -> DataFrame:
-    """row_key, doc_id, n_shingles, node (hash of the set), keys and cells of every document."""
+    """row_key, doc_id, n_shingles, node (hash of the set), keys and sketch of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(sizes)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 words, edges = word_hashes(data, offsets)
-                counts, nodes, keys, cells = zip(*(signature(words[a:b], width, shared.value, percent) for a, b in zip(edges, edges[1:])))
+                counts, nodes, keys, sketches = zip(*(signature(words[a:b], width, shared.value, percent) for a, b in zip(edges, edges[1:])))
                 ends = np.cumsum([0, *map(len, keys)])
                 listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), listed, pa.array(cells, pa.binary())], ["doc", "n_shingles", "node", "keys", "cells"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), listed, pa.array(sketches, pa.binary())], ["doc", "n_shingles", "node", "keys", "sketch"])
 
     keyed = docs.select(F.struct(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id").alias("doc"), "text")
     kind = keyed.schema["doc"].dataType.simpleString()
-    out = keyed.mapInArrow(mark, f"doc {kind}, n_shingles long, node long, keys array<long>, cells binary")
-    return staged(out.select("doc.*", "n_shingles", "node", "keys", "cells"), "shingle-keys")
+    out = keyed.mapInArrow(mark, f"doc {kind}, n_shingles long, node long, keys array<long>, sketch binary")
+    return staged(out.select("doc.*", "n_shingles", "node", "keys", "sketch"), "shingle-keys")
 
 
 def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs a-b within the buckets of `members` (key, block, node, root, n, cells) that may be similar.
+    """Pairs a-b within the buckets of `members` (key, block, node, root, n, sketch) that may be similar.
 
     With `every`, all such pairs of nodes with different roots; else for each node
     its first one, which suffices to join most of a group.
     """
 
     def close(one: list, many: list) -> np.ndarray:
-        (n, cells), (sizes, table) = one, many
-        apart = np.abs(table - cells).sum(1)
+        (n, sketch), (sizes, table) = one, many
+        apart = np.bitwise_count(table ^ sketch).sum(1, dtype=np.int64)
         return (100 + percent) * apart <= (100 - percent) * (sizes + n)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        here, nodes, roots, sizes, table = None, [], [], np.zeros(64, np.int64), np.zeros((64, CELLS), np.int16)
+        here, nodes, roots, sizes, table = None, [], [], np.zeros(64, np.int64), np.zeros((64, BITS // 64), np.uint64)
         for batch in batches:
             out: set[tuple[int, int]] = set()
-            cells = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+            sketches = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64).reshape(-1, BITS // 64)
             for i, (key, block, node, root, n) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(5)))):
                 if (key, block) != here:
                     here, nodes, roots = (key, block), [], []
                 if m := len(nodes):
-                    fits = np.flatnonzero(close([n, cells[i]], [sizes[:m], table[:m]]))
+                    fits = np.flatnonzero(close([n, sketches[i]], [sizes[:m], table[:m]]))
                     if every:
                         out.update((nodes[j], node) for j in fits if roots[j] != root)
                     elif len(fits) and nodes[fits[0]] != node:
@@ -153,12 +157,13 @@ def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
                     sizes, table = np.concatenate([sizes, sizes]), np.concatenate([table, table])
                 nodes.append(node)
                 roots.append(root)
-                sizes[m], table[m] = n, cells[i]
+                sizes[m], table[m] = n, sketches[i]
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
 
-    met = members.select("key", "block", "node", "root", "n", "cells").repartition("key", "block").sortWithinPartitions("key", "block", "node")
-    return met.mapInArrow(pair, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    met = members.select("key", "block", "node", "root", "n", "sketch").repartition("key", "block").sortWithinPartitions("key", "block", "node")
+    pairs = met.mapInArrow(pair, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return staged(pairs, "similar-pairs")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -207,12 +212,12 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     per bucket, the second tries every pair left between different groups.
     """
     marks = marked(docs, word_counts(docs), width, percent)
-    nodes = marks.where("size(keys) > 0").select("node", F.col("n_shingles").alias("n"), "keys", "cells", "row_key").groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "keys", "cells", "row_key")))
+    nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
     keys = staged(nodes.select("node", F.explode("keys").alias("key")), "node-keys")
     buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub")).where("members > 1")
     shared = staged(keys.join(buckets, "key"), "shared-keys")
     involved = shared.select("node").distinct()
-    about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("cells").alias("cells"), F.min("row_key").alias("row_key")), "shared-nodes")
+    about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "shared-nodes")
     texts = staged(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(about.select("row_key", "node"), "row_key").select("node", "text"), "shared-texts")
 
     blocks = F.ceil(F.col("members") / BLOCK)

@@ -148,17 +148,19 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def anchor_places(texts: DataFrame, length: int) -> DataFrame:
-    """anchor, text_key and start of every run of starts in `texts` (text_key, text)."""
+    """anchor, text_key, and the first and last place of each anchor of each of the `texts` (text_key, text)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_blocks(batch.column(1)):
                 text, starts, _, _, hashes = anchored(data, offsets, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column(0).take(pa.array(text + first)), pa.array((starts - offsets[text]).astype(np.int32))], ["anchor", "text_key", "start"]
-                )
+                own, places = mix(hashes) + text.astype(np.uint64), (starts - offsets[text]).astype(np.int32)
+                once = np.unique(own, return_index=True)[1]
+                last = len(own) - 1 - np.unique(own[::-1], return_index=True)[1]
+                columns = [pa.array(hashes[once].view(np.int64)), batch.column(0).take(pa.array(text[once] + first)), pa.array(places[once]), pa.array(places[last])]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "text_key", "first", "last"])
 
-    return texts.select("text_key", "text").mapInArrow(find, "anchor long, text_key long, start int")
+    return texts.select("text_key", "text").mapInArrow(find, "anchor long, text_key long, first int, last int")
 
 
 def regions(texts: DataFrame, length: int) -> DataFrame:
@@ -242,11 +244,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
     named = ["text_key", "n_bytes"]
     distinct = staged(texts.groupBy(*named).agg(F.min("row_key").alias("row_key"), F.min(F.col("doc_id").cast("long")).alias("place"), F.count("*").alias("copies")), "distinct-texts")
     anchors = staged(anchor_places(texts, length), "anchors")
-    where = F.xxhash64("text_key", "start")  # copies of a text have the same places, and don't count as repeats here
-    shared = anchors.groupBy("anchor").agg(F.min(where).alias("lo"), F.max(where).alias("hi"), F.count("*").alias("n")).where("lo <> hi").select("anchor", (F.col("n") > BUSY).alias("is_busy"))
+    # Copies of a text have the same anchors, which don't count as repeats here.
+    shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi"), F.bool_or(F.col("first") < F.col("last")).alias("twice"), F.count("*").alias("n")).where("lo <> hi or twice").select("anchor", (F.col("n") > BUSY).alias("is_busy"))
     listed = anchors.select("anchor", "text_key").join(shared, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("is_busy"), F.col("anchor"))).alias("busy"))
     about = distinct.join(listed, "text_key").withColumn("place", F.coalesce("place", F.lit((1 << 63) - 1)))
-    involved = staged(texts.select("row_key", "text").join(about, "row_key").dropDuplicates(named), "texts-with-repeats")
+    involved = staged(texts.select("row_key", "text").join(about, "row_key").dropDuplicates(["row_key"]), "texts-with-repeats")
     spans = repeats(regions(involved, length), length, keep_first).groupBy(*named).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

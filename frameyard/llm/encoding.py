@@ -20,6 +20,10 @@ MAX_WORDS, MAX_LENGTH = 1_000_000, 64
 
 PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+#: The letter that stands for each byte in a byte-level vocabulary: visible Latin-1 characters for themselves, then the rest from 256 on.
+VISIBLE = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+BYTE_LETTERS = {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in VISIBLE)}
+
 
 def splits_at_spaces(tokenizer_json: str) -> bool:
     """Whether a text may be encoded word by word: byte-level BPE with nothing that looks across a space."""
@@ -70,13 +74,23 @@ class WordTable(dict):
         super().__init__(known)
         self.known, self.value, self.tokenizer, self.by_word = known, value, load(tokenizer_json), splits_at_spaces(tokenizer_json)
 
+        self.model, self.marks = self.tokenizer.model, {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,;:!?"}
+
     def encode(self, text: str) -> Any:
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def encode_word(self, word: str) -> Any:
+        """As `encode` of the word after a space. Latin letters are one pre-token, which the model merges directly; so is a mark after them."""
+        letters = word[:-1] if word[-1] in self.marks else word
+        if self.by_word and letters.isalpha() and max(letters) < "\u0250":
+            ids = [t.id for t in self.model.tokenize(f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS))]
+            return self.value(ids if letters is word else ids + self.marks[word[-1]])
+        return self.encode(f" {word}")
+
     def __missing__(self, word: str) -> Any:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Uneven
-        value = self.encode(f" {word}")
+        value = self.encode_word(word)
         if len(word) <= MAX_LENGTH:
             if len(self) >= MAX_WORDS:
                 self.clear()

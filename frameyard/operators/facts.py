@@ -242,10 +242,3 @@ def _events(rows: DataFrame, dim_date: DataFrame, run_date, kind: str, run_key:
         F.lit(kind).alias("event_type"),
         F.lit(1).cast("long").alias("event_count"),
     )
-
-
-def tagging_replace_day(fact: DataFrame, events: DataFrame, date_key: int) -> DataFrame:
-    """The fact with the run day's events replaced by `events`; other days untouched."""
-    return fact.where(F.col("date_key") != F.lit(int(date_key))).unionByName(
-        events.select(*FACT_TAGGING_ACTIVITY.column_names)
-    )

@@ -58,22 +58,37 @@ def _file_features(files: DataFrame) -> DataFrame:
     ).withColumn("weekday", (F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)) % 7).cast("double"))
 
 
-def train(mediafiles: DataFrame, seed: int = 7) -> PropensityModel:
-    lab = labelled_files(mediafiles)
-    owners = lab.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
-    prior = float(lab.agg(F.avg("label")).first()[0] or 0.0)
-    # Leave-one-out owner rate, smoothed towards the overall rate with one pseudo-file.
-    rate = (F.col("pos") - F.col("label") + F.lit(prior)) / (F.col("n"))
-    data = _file_features(lab.join(owners, "user_id")).withColumn("owner_rate", rate).withColumn(
-        "owner_files_log", F.log1p(F.col("n").cast("double"))
-    )
-    held = (F.abs(F.xxhash64("id")) % 5) == 0
+def _owner_counts(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos"))
+
+
+def _owner_stats(counts: DataFrame, prior: float) -> DataFrame:
+    """Owner rate, smoothed towards the overall rate with one pseudo-file, and size."""
+    return counts.select("user_id", ((F.col("pos") + F.lit(prior)) / (F.col("n") + 1)).alias("owner_rate"), F.log1p(F.col("n").cast("double")).alias("owner_files_log"))
+
+
+def split_by_time(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest fifth of the files, and those whose outcome was known when the first of that fifth came in."""
+    at = F.unix_micros("uploaded_datetime")
+    start = labelled.agg(F.percentile_approx(at, 0.8, 10_000)).first()[0] or 0
+    return labelled.where(at < start - HORIZON_DAYS * MICROS_PER_DAY), labelled.where(at >= start)
+
+
+def train(mediafiles: DataFrame) -> PropensityModel:
+    """Fit on older files and judge on the newest ones, which give no outcome to any feature they are judged by."""
+    labelled = labelled_files(mediafiles)
+    early, late = split_by_time(labelled)
+    known = _owner_counts(early)
+    prior = float(early.agg(F.avg("label")).first()[0] or 0.0)
+    # A file's own outcome is left out of its owner's rate.
+    rate = (F.col("pos") - F.col("label") + F.lit(prior)) / F.col("n")
+    data = _file_features(early.join(known, "user_id")).withColumn("owner_rate", rate).withColumn("owner_files_log", F.log1p(F.col("n").cast("double") - 1))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(maxIter=50, regParam=0.01)])
-    model = pipe.fit(data.where(~held))
-    scored = model.transform(data.where(held))
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored) if scored.limit(1).count() else float("nan")
-    stats = owners.select("user_id", ((F.col("pos") + F.lit(prior)) / (F.col("n") + 1)).alias("owner_rate"), F.log1p(F.col("n").cast("double")).alias("owner_files_log"))
-    return PropensityModel(model, stats, prior, float(auc))
+    model = pipe.fit(data)
+    held = _file_features(late).join(_owner_stats(known, prior), "user_id", "left").fillna({"owner_rate": prior, "owner_files_log": 0.0})
+    auc = float("nan") if held.isEmpty() else BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(held))
+    overall = float(labelled.agg(F.avg("label")).first()[0] or 0.0)
+    return PropensityModel(model, _owner_stats(_owner_counts(labelled), overall), overall, float(auc))
 
 
 def score(pm: PropensityModel, files: DataFrame) -> DataFrame:

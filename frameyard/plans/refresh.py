@@ -22,7 +22,7 @@ import logging
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frameyard.functions.dates import as_date
@@ -31,6 +31,7 @@ from frameyard.operators import facts as FX
 from frameyard.operators.load import DayRange, load_counts, pending_days, upsert
 from frameyard.operators.quality import assert_clean, table_checks
 from frameyard.schemas import WAREHOUSE_TABLES
+from frameyard.session import new_location
 from frameyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,29 @@ STEPS = (
     "fact_tagging_activity",
 )
 
+# The columns that the steps use of each source table, and the source tables of each step.
+SOURCE_COLUMNS = {
+    "users": ["id", "email", "display_name"],
+    "mediafiles": ["id", "user_id", "is_favorite", "trashed_datetime", "uploaded_datetime"],
+    "albums": ["id", "user_id", "name"],
+    "tags": ["id", "user_id", "name"],
+    "mediafiles_albums": ["id", "mediafile_id", "album_id"],
+    "mediafiles_tags": ["id", "mediafile_id", "tag_id"],
+    "duplicates": ["id", "mediafile_1_id", "mediafile_2_id"],
+    "user_preferences": ["id", "user_id", "is_dark_theme", "is_ai_allowed"],
+}
+STEP_SOURCES = {
+    "dim_user": ["users"],
+    "dim_mediafile": ["mediafiles"],
+    "dim_album": ["albums"],
+    "dim_tag": ["tags"],
+    "dim_user_preferences": ["user_preferences"],
+    "bridge_tags_mediafiles": ["mediafiles_tags", "mediafiles"],
+    "fact_album_stats": ["mediafiles_albums", "mediafiles"],
+    "fact_mediafile_activity": ["mediafiles"],
+    "fact_duplicate_mediafiles": ["duplicates", "mediafiles"],
+}
+
 # Parents a step's new rows are checked against (foreign keys).
 _PARENTS = {name: [fk.parent for fk in decl.foreign_keys] for name, decl in WAREHOUSE_TABLES.items()}
 
@@ -103,14 +127,10 @@ class Refresh:
                     self.opt.counts[name] = self._counts(tx, name)
 
     def _verify(self, tx, name: str) -> None:
-        pending = tx.read(name)
-        parents = {p: (tx.read(p) if p in tx.catalog else self.read(p)) for p in _PARENTS[name]}
         decl = WAREHOUSE_TABLES[name]
-        if decl.partition_by:
-            # Facts: required columns and declared rules are enforced while the
-            # rows are written (see `conform`); their grain and keys hold by
-            # construction, and the integrity report checks whole tables.
-            return
+        # A fact's grain includes its day, so only the newly written days can break a rule.
+        pending = tx.read_new(name) if decl.partition_by else tx.read(name)
+        parents = {p: (tx.read(p) if p in tx.catalog else self.read(p)) for p in _PARENTS[name]}
         assert_clean(table_checks(name, pending, decl, parents), f"refresh step {name}")
 
     def _counts(self, tx, name: str) -> dict[str, int]:
@@ -223,10 +243,24 @@ class Refresh:
                 return
 
 
+def snapshot_sources(spark: SparkSession, sources: dict[str, DataFrame], steps=STEPS) -> dict[str, DataFrame]:
+    """Copy what `steps` use of the source tables to the shared folder, reading each table once.
+
+    All steps then see one state, also where `sources` are live tables that the
+    application goes on changing, and wide columns are left behind.
+    """
+    out = dict(sources)
+    for name in {t for step in steps for t in STEP_SOURCES.get(step, [])}:
+        path = new_location(spark, f"source-{name}")
+        sources[name].select(*SOURCE_COLUMNS[name]).write.parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
 def refresh_warehouse(store: TableStore, sources: dict[str, DataFrame], run_date, origin=DEFAULT_ORIGIN, **kw) -> RefreshOptions:
     """Run every refresh step for `run_date` against `store`; returns the run's options with its log."""
     opt = RefreshOptions(as_date(run_date), as_date(origin), **kw)
-    Refresh(store, sources, opt).run()
+    Refresh(store, snapshot_sources(store.spark, sources, opt.steps), opt).run()
     return opt
 
 

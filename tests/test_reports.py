@@ -30,8 +30,17 @@ def test_components_match_union_find(spark):
     edges += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(300)]
     edges = [(a, b) for a, b in edges if a != b]
     df = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.node: r.component for r in connected_components(df).collect()}
-    assert got == _union_find(edges)
+    got = sorted(map(tuple, connected_components(df).collect()))
+    assert got == sorted(_union_find(edges).items())
+
+
+def test_components_of_sparse_graphs_have_one_row_for_each_node(spark):
+    rng = random.Random(11)
+    graphs = [[(1, 4), (3, 4), (3, 5), (2, 5)]]
+    graphs += [[(a, b) for a, b in ((rng.randrange(30), rng.randrange(30)) for _ in range(25)) if a != b] for _ in range(4)]
+    edges = [(100 * g + a, 100 * g + b) for g, graph in enumerate(graphs) for a, b in graph]
+    got = sorted(map(tuple, connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()))
+    assert got == sorted(_union_find(edges).items())
 
 
 def test_approx_uploaders_within_five_percent(spark):

@@ -75,3 +75,39 @@ def test_store_versions_and_day_swap(spark):
     assert store.read("fact_tagging_activity", v1).count() == 5
     assert store.partition_values("fact_tagging_activity") == [1, 2]
     assert store.read("fact_tagging_activity").columns == cols
+
+
+def _added(spark, day: int, rows: int):
+    return spark.createDataFrame([(day, i, "Tag added", 1) for i in range(rows)], "date_key long, bridge_tag_key long, event_type string, event_count long")
+
+
+def test_catalog_grows_in_step_with_the_days(spark):
+    store = TableStore(spark, new_location(spark, "store"))
+    name = "fact_tagging_activity"
+    for day in (1, 2, 2, 3, 4, 4):
+        store.replace_days(name, _added(spark, day, day), [(day, day)])
+    segments = store._catalog()[name]
+    assert [s.days for s in segments] == [[[1, 1]], [[2, 2]], [[3, 3]], [[4, 4]]]
+    assert all(s.hidden == [] for s in segments)
+    assert store.read(name).count() == 1 + 2 + 3 + 4
+    assert len(store.read(name).inputFiles()) <= 10
+
+
+def test_replacing_a_day_with_nothing_empties_it(spark):
+    store = TableStore(spark, new_location(spark, "store"))
+    name = "fact_tagging_activity"
+    store.append(name, _added(spark, 1, 2).unionByName(_added(spark, 2, 3)))
+    store.replace_days(name, _added(spark, 2, 0), [(2, 2)])
+    assert store.partition_values(name) == [1] and store.read(name).count() == 2
+    store.replace_days(name, _added(spark, 1, 0), [(1, 1)])
+    assert store.partition_values(name) == [] and store.read(name).count() == 0
+
+
+def test_a_second_writer_is_refused_and_undoes_nothing(spark):
+    store = TableStore(spark, new_location(spark, "store"))
+    name = "fact_tagging_activity"
+    with pytest.raises(RuntimeError, match="another writer"):
+        with store.transaction() as late:
+            store.append(name, _added(spark, 1, 2))
+            late.append(name, _added(spark, 2, 2))
+    assert store.partition_values(name) == [1]

@@ -20,7 +20,10 @@ from frameyard.llm.language import UNKNOWN, identify_languages, train
 from frameyard.llm.mixing import mix_sources
 from frameyard.llm.token_files import read_token_files, write_token_files
 
-ROW = F.xxhash64("doc_id", "text")
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add the key under which the operators report on a row."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,13 +38,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = similarity_groups(docs, width=5, percent=80)
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("best")
     kept = groups.groupBy(F.coalesce("group_key", "row_key")).agg(best).select("best.row_key")
-    return docs.withColumn("row_key", ROW).join(kept, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    return with_row_key(docs).join(kept, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_benchmark_items(docs, table(spark, sf_dir, "benchmark")).select("row_key").distinct()
-    return docs.withColumn("row_key", ROW).join(leaks, "row_key", "left_anti").select(docs.columns)
+    return with_row_key(docs).join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def flattened(sources: Sequence[str | None], sizes: Sequence[int]) -> tuple[list[float], float]:
@@ -55,7 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat documents of small sources, up to three times, until the sources have their weights. None is dropped."""
     taken = mix_sources(docs, words_in(), flattened).groupBy("row_key").agg((F.sum("taken") / F.sum("size")).alias("share"))
     copies = F.greatest(F.round(F.coalesce("share", F.lit(1))).cast("int"), F.lit(1))
-    mixed = docs.withColumn("row_key", ROW).join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    mixed = with_row_key(docs).join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
     return mixed.select(docs.columns)
 
 

@@ -74,23 +74,33 @@ class WordTable(dict):
         super().__init__(known)
         self.known, self.value, self.tokenizer, self.by_word = known, value, load(tokenizer_json), splits_at_spaces(tokenizer_json)
 
-        self.model, self.marks = self.tokenizer.model, {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,;:!?"}
+        self.model, self.marks = self.tokenizer.model, {m: self.tokenizer.encode(m, add_special_tokens=False).ids for m in ".,;:!?\n"}
 
     def encode(self, text: str) -> Any:
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode_word(self, word: str) -> Any:
-        """As `encode` of the word after a space. Latin letters are one pre-token, which the model merges directly; so is a mark after them."""
-        letters = word[:-1] if word[-1] in self.marks else word
-        if self.by_word and letters.isalpha() and max(letters) < "\u0250":
-            ids = [t.id for t in self.model.tokenize(f" {letters}".encode().decode("latin-1").translate(BYTE_LETTERS))]
-            return self.value(ids if letters is word else ids + self.marks[word[-1]])
-        return self.encode(f" {word}")
+    def ids_of(self, text: str) -> list[int]:
+        """Token ids of a word, or of a space and a word.
+
+        Lines of a word are encoded apart, and so is a mark after Latin letters; such
+        letters are one pre-token, which the model merges directly.
+        """
+        if self.by_word:
+            head, line, tail = text.partition("\n")
+            if line and head.strip() and tail and not head[-1].isspace() and not tail[0].isspace():
+                return self.ids_of(head) + self.marks[line] + self.ids_of(tail)
+            whole = text[:-1] if text[-1] in self.marks else text
+            letters = whole[1:] if whole[:1] == " " else whole
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                mapped = whole.replace(" ", BYTE_LETTERS[32]) if letters.isascii() else whole.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = [t.id for t in self.model.tokenize(mapped)]
+                return ids if whole is text else ids + self.marks[text[-1]]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> Any:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Uneven
-        value = self.encode_word(word)
+        value = self.value(self.ids_of(f" {word}"))
         if len(word) <= MAX_LENGTH:
             if len(self) >= MAX_WORDS:
                 self.clear()
@@ -106,7 +116,7 @@ class WordTable(dict):
         try:
             if first[-1:].isspace() or not first and words:
                 raise _Uneven
-            return [self.encode(first), *map(self.__getitem__, words)]
+            return [self.value(self.ids_of(first)) if first else self.value([]), *map(self.__getitem__, words)]
         except _Uneven:
             first, *words = PLAIN_SPACE.split(text)
             return [self.encode(first), *(self.get(w) or self.encode(f" {w}") for w in words)]

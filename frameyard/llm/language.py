@@ -82,9 +82,9 @@ def train(docs: DataFrame, labelled: Column, per_language: int = 2000) -> Langua
     known = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    code = codewords(len(languages))
     if not languages:
-        return LanguageModel([], code, np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0), np.int8), np.zeros((FEATURES, 0), np.float32), np.zeros((0, 0)))
+    code = codewords(len(languages))
     shares = spark.createDataFrame([(s, i, per_language / sizes[s]) for i, s in enumerate(languages)], "lang string, language int, share double")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(chance < F.col("share"))

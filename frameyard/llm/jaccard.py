@@ -131,13 +131,14 @@ def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
     """Pairs a-b within the buckets of `members` (key, block, node, root, n, sketch) that may be similar.
 
     With `every`, all such pairs of nodes with different roots; else for each node
-    its first one, which suffices to join most of a group.
+    the closest of the nodes before it, by sketch, which suffices to join most of a group.
     """
 
-    def close(one: list, many: list) -> np.ndarray:
+    def slack(one: list, many: list) -> np.ndarray:
+        """How far each pair is from being ruled out; below 0 it can't be similar."""
         (n, sketch), (sizes, table) = one, many
         apart = np.bitwise_count(table ^ sketch).sum(1, dtype=np.int64)
-        return (100 + percent) * apart <= (100 - percent) * (sizes + n)
+        return (100 - percent) * (sizes + n) - (100 + percent) * apart
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, nodes, roots, sizes, table = None, [], [], np.zeros(64, np.int64), np.zeros((64, BITS // 64), np.uint64)
@@ -148,11 +149,11 @@ def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
                 if (key, block) != here:
                     here, nodes, roots = (key, block), [], []
                 if m := len(nodes):
-                    fits = np.flatnonzero(close([n, sketches[i]], [sizes[:m], table[:m]]))
+                    left = slack([n, sketches[i]], [sizes[:m], table[:m]])
                     if every:
-                        out.update((nodes[j], node) for j in fits if roots[j] != root)
-                    elif len(fits) and nodes[fits[0]] != node:
-                        out.add((nodes[fits[0]], node))
+                        out.update((nodes[j], node) for j in np.flatnonzero(left >= 0) if roots[j] != root)
+                    elif left[best := int(left.argmax())] >= 0 and nodes[best] != node:
+                        out.add((nodes[best], node))
                 if m == len(sizes):
                     sizes, table = np.concatenate([sizes, sizes]), np.concatenate([table, table])
                 nodes.append(node)

@@ -13,10 +13,11 @@ import re
 from collections.abc import Callable, Iterable
 from typing import Any
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept in one Python worker, and the longest that is kept. Both bound memory only, not results.
-MAX_WORDS, MAX_LENGTH = 1_000_000, 64
+MAX_WORDS, MAX_LENGTH = 500_000, 64
 
 PLAIN_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -120,3 +121,15 @@ class WordTable(dict):
         except _Uneven:
             first, *words = PLAIN_SPACE.split(text)
             return [self.encode(first), *(self.get(w) or self.encode(f" {w}") for w in words)]
+
+
+_tables: dict[tuple[int, str | None], WordTable] = {}
+
+
+def word_table(tokenizer_json: str, kind: str | None, known: dict[str, Any]) -> WordTable:
+    """This worker's table of token counts, or of ids as bytes of the integer `kind`. Later tasks find the words of earlier ones."""
+    key = (hash(tokenizer_json), kind)
+    if key not in _tables:
+        _tables.clear()
+        _tables[key] = WordTable(tokenizer_json, len if kind is None else lambda ids: np.array(ids, kind).tobytes(), known)
+    return _tables[key]

@@ -8,10 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameyard.llm.encoding import WordTable, whole_tokens
-
-_tables: dict[int, WordTable] = {}
-
+from frameyard.llm.encoding import whole_tokens, word_table
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than `limit` tokens) for every row of `docs`.
@@ -26,10 +23,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, limit: int = 512) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, known = shared.value
-        if (key := hash(text)) not in _tables:
-            _tables.clear()
-            _tables[key] = WordTable(text, len, known)
-        values_of = _tables[key].values_of
+        values_of = word_table(text, None, known).values_of
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)

@@ -22,14 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frameyard.llm.common import staged
-from frameyard.llm.encoding import WordTable, load, whole_tokens
+from frameyard.llm.encoding import load, whole_tokens, word_table
 from frameyard.session import new_location
 
 NULL_ID = np.iinfo(np.int64).min
 
-_tables: dict[tuple[int, str], WordTable] = {}
-
-
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder URI, local or remote."""
     if folder.startswith("file:"):
@@ -67,10 +64,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int | None =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, known = shared.value
-        if (key := (hash(text), kind)) not in _tables:
-            _tables.clear()
-            _tables[key] = WordTable(text, lambda ids: np.array(ids, kind).tobytes(), known)
-        values_of, task = _tables[key].values_of, TaskContext.get()
+        values_of, task = word_table(text, kind, known).values_of, TaskContext.get()
         name, ids, offsets, file = f"{task.partitionId():06d}-{task.taskAttemptId()}", [], [0], None
         store, top = _open(folder)
         for batch in batches:

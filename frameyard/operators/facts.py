@@ -36,7 +36,6 @@ from frameyard.schemas import (
     FACT_ALBUM_STATS,
     FACT_DUPLICATE_MEDIAFILES,
     FACT_MEDIAFILE_ACTIVITY,
-    FACT_TAGGING_ACTIVITY,
 )
 
 TAG_ADDED = "Tag added"

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from frameyard.operators import analytics as A
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
+from frameyard.operators import history as H
 from frameyard.operators import ingest as I
 from frameyard.operators import propensity as P
 from frameyard.operators import quality as Q
+from frameyard.operators import storage as ST
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import stamp_date_key
 from frameyard.plans import ingest as P1
@@ -27,7 +29,7 @@ from frameyard.plans.refresh import DEFAULT_ORIGIN, STEPS, Refresh, RefreshOptio
 from frameyard.functions.parsing import typed_bool_or_fail
 from frameyard.schemas import ALL_TABLES, FEEDS, SOURCE_TABLES, WAREHOUSE_TABLES
 from frameyard.session import materialize, new_location
-from frameyard.sources.io import read_table, read_tables
+from frameyard.sources.io import read_table, read_tables, stage_feed_folder
 from frameyard.sources.store import TableStore
 
 RUN_DATE = dt.date(2026, 6, 30)
@@ -294,6 +296,12 @@ def ingest_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
     return P1.ingest_feeds(store, feeds(spark, folder), FEED_RUN_TS)
 
 
+def ingest_csv_folder(spark: SparkSession, folder: str, csv_folder: str) -> DataFrame:
+    """Load a folder of CSV feed files, one subfolder per feed, into the source tables of `folder`; counts per table."""
+    batch = stage_feed_folder(spark, csv_folder, new_location(spark, "feeds"))
+    return P1.ingest_feeds(source_store(spark, folder), batch, FEED_RUN_TS)
+
+
 def ingest_then_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh on the run date, load the feed batch, refresh again on 2026-12-31; rows per warehouse table."""
     src_store = source_store(spark, folder)
@@ -442,3 +450,26 @@ def trash_propensity_model_job(spark: SparkSession, folder: str) -> DataFrame:
     f, t = _ingest_chain(spark, folder)
     new_files = _files_all(f, t)[1]
     return P.score(P.train(t["mediafiles"]), new_files)
+
+
+# ----- histories and storage ----------------------------------------------------------------------
+def preference_history_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each user's preferences over time, and how many days each held."""
+    return H.preference_versions(read_table(spark, folder, "preference_log"), RUN_DATE)
+
+
+def album_growth_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of files in albums, and report each album's additions and removals per day from it."""
+    path = new_location(spark, "album-stays")
+    H.album_stays(read_table(spark, folder, "album_link_log")).write.parquet(path)
+    return H.album_growth(spark.read.parquet(path))
+
+
+def storage_by_owner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per owner and month, for quotas."""
+    return ST.storage_by_owner(read_table(spark, folder, "mediafiles"), read_table(spark, folder, "object_inventory"))
+
+
+def reclaimable_space_by_owner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes each owner would free by keeping one copy of each set of duplicates."""
+    return ST.reclaimable_space(*[read_table(spark, folder, n) for n in ("duplicates", "mediafiles", "object_inventory")])

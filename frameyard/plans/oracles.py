@@ -447,6 +447,47 @@ SELECT row_number() OVER (ORDER BY p.id)::BIGINT AS id, p.id AS user_preferences
 FROM user_preferences p JOIN u ON u.user_id = p.user_id
 """
 
+PREFERENCE_VERSIONS_SQL = """
+WITH days AS (SELECT user_id, unnest(generate_series(min(changed_datetime)::DATE, DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS day
+              FROM preference_log WHERE changed_datetime::DATE <= DATE '2026-06-30' GROUP BY user_id),
+held AS (SELECT d.user_id, d.day, arg_max({'t': l.is_dark_theme, 'a': l.is_ai_allowed}, (l.changed_datetime, l.id)) AS s
+         FROM days d JOIN preference_log l ON l.user_id = d.user_id AND l.changed_datetime::DATE <= d.day GROUP BY ALL),
+marked AS (SELECT *, s IS DISTINCT FROM lag(s) OVER (PARTITION BY user_id ORDER BY day) AS is_new FROM held),
+numbered AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY user_id ORDER BY day)::INT AS version FROM marked),
+runs AS (SELECT user_id, version, min(day) AS start_date, max(day) AS last_day, any_value(s) AS s, count(*) AS days FROM numbered GROUP BY ALL)
+SELECT user_id, version, start_date, CASE WHEN last_day < DATE '2026-06-30' THEN last_day + 1 END AS end_date,
+       last_day = DATE '2026-06-30' AS is_current, s.t AS is_dark_theme, s.a AS is_ai_allowed, days FROM runs
+"""
+
+ALBUM_GROWTH_SQL = """
+WITH days AS (SELECT DISTINCT album_id, logged_datetime::DATE AS date FROM album_link_log),
+state AS (SELECT d.album_id, d.date, l.mediafile_id, arg_max(l.is_added, (l.logged_datetime, l.id)) AS now_in,
+                 coalesce(arg_max(l.is_added, (l.logged_datetime, l.id)) FILTER (l.logged_datetime::DATE < d.date), false) AS was_in
+          FROM days d JOIN album_link_log l ON l.album_id = d.album_id AND l.logged_datetime::DATE <= d.date GROUP BY ALL)
+SELECT album_id, date, count(*) FILTER (now_in AND NOT was_in) AS added_files, count(*) FILTER (was_in AND NOT now_in) AS removed_files,
+       count(*) FILTER (now_in) AS files
+FROM state GROUP BY album_id, date HAVING bool_or(now_in != was_in)
+"""
+
+STORAGE_BY_OWNER_SQL = """
+WITH f AS (SELECT user_id, date_trunc('month', uploaded_datetime)::DATE AS up, date_trunc('month', trashed_datetime)::DATE AS gone, size_bytes,
+                  coalesce(size_bytes, 0) AS size, lower(content_type) LIKE 'video/%' AS video
+           FROM mediafiles LEFT JOIN object_inventory USING (object_storage_url)),
+months AS (SELECT user_id, unnest(generate_series(min(up), (SELECT max(up) FROM f), INTERVAL 1 MONTH))::DATE AS month FROM f GROUP BY user_id)
+SELECT m.user_id, m.month, count(*) FILTER (up = month) AS added_files, coalesce(sum(size) FILTER (up = month), 0)::BIGINT AS added_bytes,
+       count(*) AS files, sum(size)::BIGINT AS bytes, coalesce(sum(size) FILTER (gone <= month), 0)::BIGINT AS trashed_bytes,
+       coalesce(sum(size) FILTER (video), 0)::BIGINT AS video_bytes, count(*) FILTER (size_bytes IS NULL) AS unsized_files
+FROM months m JOIN f ON f.user_id = m.user_id AND f.up <= m.month GROUP BY ALL
+"""
+
+RECLAIMABLE_SPACE_SQL = f"""
+WITH clusters AS ({DUPLICATE_COMPONENTS_SQL}),
+sized AS (SELECT c.cluster_id, m.user_id, coalesce(o.size_bytes, 0) AS size
+          FROM clusters c JOIN mediafiles m ON m.id = c.mediafile_id LEFT JOIN object_inventory o USING (object_storage_url)),
+sets AS (SELECT user_id, count(*) - 1 AS spare, sum(size) - max(size) AS bytes FROM sized GROUP BY user_id, cluster_id HAVING count(*) > 1)
+SELECT user_id, count(*) AS sets, sum(spare)::BIGINT AS spare_files, sum(bytes)::BIGINT AS spare_bytes FROM sets GROUP BY user_id
+"""
+
 ORACLES = {
     "refresh_warehouse": FIRST_LOAD_ROW_COUNTS_SQL,
     "refresh_same_day_rerun": SAME_DAY_RERUN_SQL,
@@ -489,4 +530,8 @@ ORACLES = {
     "orphan_owner_report": ORPHAN_OWNERS_SQL,
     "monthly_activity_rollup": MONTHLY_ACTIVITY_SQL,
     "check_foreign_key": SOURCE_ORPHANS_SQL,
+    "preference_history_report": PREFERENCE_VERSIONS_SQL,
+    "album_growth_daily": ALBUM_GROWTH_SQL,
+    "storage_by_owner": STORAGE_BY_OWNER_SQL,
+    "reclaimable_space_by_owner": RECLAIMABLE_SPACE_SQL,
 }

@@ -373,3 +373,13 @@ WAREHOUSE_TABLES: dict[str, Table] = {
 }
 
 ALL_TABLES: dict[str, Table] = {**SOURCE_TABLES, **WAREHOUSE_TABLES}
+
+# Read by reports only: the object store's listing and the application's change logs.
+OBSERVED_TABLES: dict[str, Table] = {
+    t.name: t
+    for t in (
+        Table("object_inventory", (_c("object_storage_url", STR), _c("size_bytes", LONG, True), _c("content_type", STR, True)), unique=(("object_storage_url",),)),
+        Table("album_link_log", (_c("id", LONG), _c("mediafile_id", LONG), _c("album_id", LONG), _c("is_added", BOOL), _c("logged_datetime", TS)), unique=(("id",),)),
+        Table("preference_log", (_c("id", LONG), _c("user_id", LONG), _c("is_dark_theme", BOOL), _c("is_ai_allowed", BOOL), _c("changed_datetime", TS)), unique=(("id",),)),
+    )
+}

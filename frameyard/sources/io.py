@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frameyard.schemas import ALL_TABLES, FEEDS, Table, feed_schema
+from frameyard.schemas import ALL_TABLES, FEEDS, OBSERVED_TABLES, Table, feed_schema
 
 # Marks "no value" in CSV text. A character that never occurs in a feed, so
 # that an unquoted empty field reads as null and a quoted one as "".
@@ -55,6 +55,18 @@ def read_feed_csv(
     return df
 
 
+def stage_feed_folder(spark: SparkSession, folder: str, staging: str) -> dict[str, DataFrame]:
+    """The feeds of a folder with one subfolder of headed CSV files per feed, staged as Parquet under `staging`.
+
+    Every file is parsed once and in full, so a ragged row fails here, before
+    anything is loaded. Values may hold quoted line breaks, so a file is one task:
+    large feeds should come as many files.
+    """
+    for feed in FEEDS:
+        read_feed_csv(spark, f"{folder.rstrip('/')}/{feed}", feed, multiline=True).write.parquet(f"{staging}/{feed}.parquet")
+    return read_tables(spark, staging, FEEDS)
+
+
 def read_typed_csv(
     spark: SparkSession,
     path: str,
@@ -86,7 +98,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name in FEEDS:
         return df.select(*[F.col(c).cast("string") for c in FEEDS[name]])
-    decl = ALL_TABLES[name]
+    decl = ALL_TABLES.get(name) or OBSERVED_TABLES[name]
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in decl.columns])
 
 

@@ -41,6 +41,10 @@ FAST = [
     "bridge_close",
     "tag_removed_events",
     "ingest_feeds",
+    "preference_history_report",
+    "album_growth_daily",
+    "storage_by_owner",
+    "reclaimable_space_by_owner",
 ]
 
 

@@ -206,9 +206,10 @@ def bridge_close(bridge: DataFrame, live: DataFrame, run_date) -> DataFrame:
     )
 
 
-def bridge_open(bridge: DataFrame, live: DataFrame, run_date) -> DataFrame:
+def bridge_open(bridge: DataFrame, live: DataFrame, run_date, last_id: int | None = None) -> DataFrame:
     """Rows to add: each live pair without a current bridge row, starting on run_date,
-    recording the source link id; id = max id + rank of the link id."""
+    recording the source link id; id = max id + rank of the link id. If `bridge` lacks
+    closed rows, `last_id` is the largest id of the whole bridge."""
     run_date = as_date(run_date)
     current = bridge.where(F.col("is_current")).select("mediafile_key", "tag_key")
     new = live.join(current, ["mediafile_key", "tag_key"], "left_anti").select(
@@ -219,4 +220,5 @@ def bridge_open(bridge: DataFrame, live: DataFrame, run_date) -> DataFrame:
         F.lit(None).cast("date").alias("end_date"),
         F.lit(True).alias("is_current"),
     )
-    return assign_keys(new, ["mediafiles_tags_id"], max_key(bridge), "id").select(*BRIDGE_TAGS_MEDIAFILES.column_names)
+    last_id = max_key(bridge) if last_id is None else last_id
+    return assign_keys(new, ["mediafiles_tags_id"], last_id, "id").select(*BRIDGE_TAGS_MEDIAFILES.column_names)

@@ -14,10 +14,11 @@ days x files. Instead:
 3. Events are summed per (entity, day), combining map-side, so an entity that
    owns a third of all files is reduced to at most one row per day before the
    shuffle. A zero row on the first day seeds every entity.
-4. Per entity, running sums over its change days give the counts; each change
-   day is exploded into the run of days until the next change. No join of
-   entities with days and no cross join: the dense rows are generated from the
-   sparse ones, in the task that owns the entity.
+4. Per entity, running sums over its change days give the counts, each valid
+   until the day before the next change.
+5. These intervals are cut at the borders of blocks of days and shuffled by
+   block. Only then is each exploded into its days, in the task that writes
+   them: dense rows are never shuffled, and a day has few files.
 
 The cost is files + output rows, one pass for any number of days.
 """
@@ -40,6 +41,8 @@ from frameyard.schemas import (
 
 TAG_ADDED = "Tag added"
 TAG_REMOVED = "Tag removed"
+# Blocks of a daily snapshot hold this many days or more, so that cutting intervals at their borders adds few.
+BLOCK_DAYS = 30
 
 
 def calendar_keys(dim_date: DataFrame) -> tuple[dt.date, int]:
@@ -66,6 +69,30 @@ def file_events(files: DataFrame, entity: str, with_favorite: bool = False) -> D
     return files.select(F.col(entity), F.inline(F.filter(F.array(upload, trash), lambda e: e.isNotNull())))
 
 
+def in_day_blocks(intervals: DataFrame, key: str, days: DayRange) -> DataFrame:
+    """Cut intervals (from, until) at the borders of blocks of days, and give each block tasks of its own.
+
+    Every entity has a row on every day, so equal blocks make equal tasks. With more
+    shuffle partitions than blocks, the entities of a block are dealt over several tasks.
+    """
+    n = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    length = (days.end - days.start).days + 1
+    span = max(-(-length // n), BLOCK_DAYS)
+    parts = max(1, n // -(-length // span))
+
+    def block(day: Column) -> Column:
+        return F.floor(F.datediff(day, F.lit(days.start)) / span).cast("int")
+
+    first = F.date_add(F.lit(days.start), F.col("block") * span)
+    cut = (
+        intervals.withColumn("block", F.explode(F.sequence(block(F.col("from")), block(F.col("until")))))
+        .withColumn("from", F.greatest("from", first))
+        .withColumn("until", F.least("until", F.date_add(first, span - 1)))
+    )
+    task = F.col("block") * parts + F.pmod(F.hash(key), F.lit(parts))
+    return cut.repartitionById(-(-length // span) * parts, task).drop("block")
+
+
 def dense_snapshot(
     events: DataFrame,
     entities: DataFrame,
@@ -82,7 +109,7 @@ def dense_snapshot(
     `events` has (entity, day, uploads, favorites, trashed); `entities` has
     (entity, key). `measures` maps output names to expressions over the running
     sums `c_uploads`, `c_favorites`, `c_trashed` and the day's own uploads `t_uploads`.
-    Returns (key, date_key, *measures).
+    Returns (key, date_key, *measures), partitioned for writing by day.
     """
     start, end = F.lit(days.start), F.lit(days.end)
     ev = events.where(F.col("day") <= end).select(
@@ -107,13 +134,14 @@ def dense_snapshot(
     changes = keyed.select(
         key,
         "day",
+        F.col("day").alias("from"),
         F.sum("uploads").over(running).alias("c_uploads"),
         F.sum("favorites").over(running).alias("c_favorites"),
         F.sum("trashed").over(running).alias("c_trashed"),
         F.col("today").alias("t_day"),
         F.coalesce(F.date_sub(F.lead("day").over(w), 1), end).alias("until"),
     )
-    dense = changes.select("*", F.explode(F.sequence(F.col("day"), F.col("until"))).alias("d"))
+    dense = in_day_blocks(changes, key, days).select("*", F.explode(F.sequence(F.col("from"), F.col("until"))).alias("d"))
     dense = dense.withColumn("t_uploads", F.when(F.col("d") == F.col("day"), F.col("t_day")).otherwise(F.lit(0)).cast("long"))
     if present_days is not None:
         dense = dense.join(F.broadcast(present_days.select(F.col("full_date").alias("d"))), "d", "left_semi")

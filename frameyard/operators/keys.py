@@ -5,9 +5,9 @@ the order of a natural key. A global `row_number()` would run in one task, so
 the rows are range-partitioned and sorted on the order columns, each row's
 position inside its partition is recorded, and the partitions' row counts give
 each partition's offset. Range bounds are sampled, so the partitioned rows are
-materialized before they are counted: the counts and the positions then come
-from the same data and the keys cannot depend on how often the plan runs. The
-offsets table has one row per partition and is broadcast.
+written as Parquet before they are counted: the counts and the positions then
+come from the same data and the keys cannot depend on how often the plan runs.
+The offsets table has one row per partition and is broadcast.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frameyard.session import materialize
+from frameyard.session import staged
 
 
 def _order_columns(order) -> list[Column]:
@@ -32,8 +32,8 @@ def assign_keys(
     """`batch` with `key` = start_after + rank of the row by `order` (ascending, nulls first).
 
     The order must be unique within the batch for the ranks to be well defined;
-    the operators that call this deduplicate first. The result is materialized
-    in the shared checkpoint folder.
+    the operators that call this deduplicate first. The rows are written
+    once to the shared checkpoint folder, and offsets are added on reading.
     """
     spark = batch.sparkSession
     order_cols = _order_columns(order)
@@ -44,7 +44,7 @@ def assign_keys(
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    ranged = materialize(ranged)
+    ranged = staged(ranged, "keyed-rows")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 from frameyard.functions.dates import as_date
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
+from frameyard.operators.keys import max_key
 from frameyard.operators.load import DayRange, load_counts, pending_days, upsert
 from frameyard.operators.quality import assert_clean, table_checks
 from frameyard.schemas import WAREHOUSE_TABLES
-from frameyard.session import new_location
+from frameyard.session import staged
 from frameyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -117,6 +118,10 @@ class Refresh:
                     tx.replace(name, df)
                 elif kind == "append":
                     tx.append(name, df)
+                elif kind == "append placed":
+                    tx.append(name, df, placed=True)
+                elif kind == "current":
+                    tx.replace_current(name, df, arg)
                 elif kind == "days":
                     tx.replace_days(name, df, arg)
             if self.opt.verify:
@@ -180,9 +185,11 @@ class Refresh:
         live = D.live_tag_links(
             self.src["mediafiles_tags"], self.src["mediafiles"], self.read("dim_mediafile"), self.read("dim_tag"), self.run_date
         )
-        closed = D.bridge_close(self.read("bridge_tags_mediafiles"), live, self.run_date)
-        opened = D.bridge_open(closed, live, self.run_date)
-        self._publish([("replace", "bridge_tags_mediafiles", closed.unionByName(opened), None)])
+        live = staged(live, "live-links")
+        name = "bridge_tags_mediafiles"
+        rows = staged(D.bridge_close(self.store.read_current(name), live, self.run_date), "bridge-rows")
+        opened = D.bridge_open(rows, live, self.run_date, max_key(self.read(name)))
+        self._publish([("current", name, rows.where("is_current").unionByName(opened), rows.where("not is_current"))])
 
     def _snapshot(self, name: str, build):
         dim_date = self.read("dim_date")
@@ -193,7 +200,7 @@ class Refresh:
             return
         day0, key0 = FX.calendar_keys(dim_date)
         rows = build(days, day0, key0, present)
-        self._publish([("append", name, rows, None)])
+        self._publish([("append placed", name, rows, None)])
         self.opt.log.append((name, f"{days.start}..{days.end}"))
 
     def fact_album_stats(self):
@@ -251,9 +258,7 @@ def snapshot_sources(spark: SparkSession, sources: dict[str, DataFrame], steps=S
     """
     out = dict(sources)
     for name in {t for step in steps for t in STEP_SOURCES.get(step, [])}:
-        path = new_location(spark, f"source-{name}")
-        sources[name].select(*SOURCE_COLUMNS[name]).write.parquet(path)
-        out[name] = spark.read.parquet(path)
+        out[name] = staged(sources[name].select(*SOURCE_COLUMNS[name]), f"source-{name}")
     return out
 
 

@@ -45,6 +45,16 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` as Parquet under the shared folder and read it back.
+
+    As `materialize`, for wide or large results: readers get only the columns they use.
+    """
+    path = new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage with a reliable checkpoint.
 

@@ -111,3 +111,22 @@ def test_a_second_writer_is_refused_and_undoes_nothing(spark):
             store.append(name, _added(spark, 1, 2))
             late.append(name, _added(spark, 2, 2))
     assert store.partition_values(name) == [1]
+
+
+def test_closed_history_is_not_rewritten(spark):
+    store = TableStore(spark, new_location(spark, "store"))
+    name = "bridge_tags_mediafiles"
+    rows = lambda *ids: spark.createDataFrame([(i, 10 + i) for i in ids], "id long, mediafile_key long").selectExpr(
+        "id", "id as mediafiles_tags_id", "mediafile_key", "1L as tag_key", "date'2026-06-01' as start_date", "cast(null as date) as end_date", "true as is_current"
+    )
+    ids = lambda df: sorted(r.id for r in df.select("id").collect())
+    with store.transaction() as tx:
+        tx.replace_current(name, rows(1, 2, 3), rows())
+    with store.transaction() as tx:
+        tx.replace_current(name, rows(2, 3), rows(1))
+    closed = [s.seg for s in store._catalog()[name] if s.closed]
+    with store.transaction() as tx:
+        tx.replace_current(name, rows(3, 4), rows(2))
+    assert ids(store.read(name)) == [1, 2, 3, 4]
+    assert ids(store.read_current(name)) == [3, 4]
+    assert [s.seg for s in store._catalog()[name] if s.closed][:1] == closed

@@ -29,26 +29,34 @@ UNITS = frozenset(
     "second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degrees mph".split()
 )
 
-# A word's code: its hash, with what it is in the lowest bits.
-CAPITAL, ENDS, SLOT = 1, 2, 4
-NUMBER_CODE, UNIT_CODE, MEASURE_CODE, NAME_CODE = (zlib.crc32(x) << 16 | SLOT for x in (b"number", b"unit", b"measure", b"name"))
+#: Words that open sentences without being names.
+OPENERS = frozenset(
+    "a an the this that these those there here i he she it we you they his her its our your their my what which who whom whose when where why how if in on at by for from of to "
+    "with without after before during while as since until and or but so then than not no all any both each every some many most much is are was were do does did has have had can could "
+    "will would should may might must let find calculate compute determine suppose given choose explain".split()
+)
+
+# A word's code: its hash, with what it is in the lowest bits. Placeholders have no hash.
+CAPITAL, ENDS, NAME, NUMBER_KIND, UNIT_KIND, MEASURE_KIND = 1, 2, 4, 8, 16, 24
+KINDS, MARKS = 24, 31
 
 
 class Words(dict):
-    """The code of every word met: placeholders for numbers and units, else a hash of the bare lower-case word."""
+    """The code of every word met: a hash of the bare lower-case word, and whether it is a number, a unit, capitalised, or perhaps a name."""
 
     def __missing__(self, word: str) -> int:
         bare = word.strip("\"'`.,;:!?()[]{}<>*_“”‘’«»…-")
         low = bare.lower()
+        data = low.encode()
+        code = (zlib.crc32(data) << 31 ^ zlib.crc32(data, 0x5BD1E995) << 5) & 0x7FFFFFFFFFFFFFE0
         if NUMBER.fullmatch(bare) or low in NUMBERS:
-            code = NUMBER_CODE
+            code |= NUMBER_KIND
         elif MEASURED.fullmatch(low):
-            code = MEASURE_CODE
+            code |= MEASURE_KIND
         elif low in UNITS:
-            code = UNIT_CODE
-        else:
-            data = low.encode()
-            code = (zlib.crc32(data) << 31 ^ zlib.crc32(data, 0x5BD1E995) << 4) & 0x7FFFFFFFFFFFFFF0 | (CAPITAL if bare[:1].isupper() else 0)
+            code |= UNIT_KIND
+        elif bare[:1].isupper():
+            code |= CAPITAL if low in OPENERS else CAPITAL | NAME
         code |= ENDS if word[-1] in ".!?:…" or word[-2:-1] in (".", "!", "?") else 0
         if len(self) >= MAX_WORDS:
             self.clear()
@@ -60,9 +68,10 @@ _words = Words()
 
 
 def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each text, their template codes in a row, which of them are placeholders, and where each text begins.
+    """Words of each text, their template codes in a row, which of them may be names as well, and where each text begins.
 
-    A capitalised word that does not open a sentence is a name.
+    A capitalised word that does not open a sentence is a name. One that does
+    may be either, and has the code of a plain word.
     """
     words = [t.split() if t else [] for t in texts]
     starts = np.cumsum([0, *map(len, words)])
@@ -70,37 +79,44 @@ def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.n
     opens = np.ones(len(codes) + 1, bool)
     opens[1:] = codes & ENDS > 0
     opens[starts] = True
-    codes = np.where((codes & CAPITAL > 0) & (codes & SLOT == 0) & ~opens[:-1], NAME_CODE, codes & ~np.int64(CAPITAL)) & ~np.int64(ENDS)
-    return words, codes, codes & SLOT > 0, starts
+    opens, kinds = opens[:-1], codes & KINDS
+    named = np.where((codes & CAPITAL > 0) & ~opens, NAME, codes & ~np.int64(MARKS))
+    return words, np.where(kinds > 0, kinds, named), (codes & NAME > 0) & opens, starts
 
 
-def windows(texts: list[str | None], keep: np.ndarray | None) -> Iterator[tuple[int, int, int, list[str]]]:
+def windows(texts: list[str | None], keep: np.ndarray | None) -> Iterator[tuple[int, int, int, list[str], list[bool]]]:
     """Row, position, hash and placeholder values of each template window, of those in the sorted `keep` if given.
 
-    A text shorter than a window has one window: the whole text.
+    A window with words that may be names comes twice: with these as plain words, and as
+    names. The last list tells which placeholders are such words. A text shorter than a
+    window has one window: the whole text.
     """
-    words, codes, slots, starts = template(texts)
-    sizes, n = np.diff(starts), len(codes)
+    words, plain, maybe, starts = template(texts)
+    sizes, n = np.diff(starts), len(plain)
     row = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(n) - starts[row]
-    padded, slotted = np.append(mix(codes.astype(np.uint64)), np.zeros(WINDOW, np.uint64)), np.append(slots, np.zeros(WINDOW, bool))
     left = sizes[row] - place
-    hashes, literals = np.zeros(n, np.uint64), np.zeros(n, int)
-    for k in range(WINDOW):
-        inside = left > k
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, padded[k : n + k], np.uint64(0))
-        literals += inside & ~slotted[k : n + k]
-    hashes = mix(hashes).view(np.int64)
-    good = ((left >= WINDOW) | (place == 0)) & (literals >= LITERALS)
-    if keep is not None and n:
-        good &= keep[np.minimum(np.searchsorted(keep, hashes), len(keep) - 1)] == hashes if len(keep) else False
-    for i in np.flatnonzero(good):
-        r, p = int(row[i]), int(place[i])
-        yield r, p, int(hashes[i]), [words[r][p + k].strip(".,;:!?()\"'").lower() for k in np.flatnonzero(slotted[i : i + min(WINDOW, left[i])])]
+    for codes, names in ((plain, np.zeros(n, bool)), (np.where(maybe, NAME, plain), maybe)):
+        slots = np.append(codes & MARKS > 0, np.zeros(WINDOW, bool))
+        padded, doubtful = np.append(mix(codes.astype(np.uint64)), np.zeros(WINDOW, np.uint64)), np.append(names, np.zeros(WINDOW, bool))
+        hashes, literals, differs = np.zeros(n, np.uint64), np.zeros(n, int), np.full(n, codes is plain)
+        for k in range(WINDOW):
+            inside = left > k
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, padded[k : n + k], np.uint64(0))
+            literals += inside & ~slots[k : n + k]
+            differs |= inside & doubtful[k : n + k]
+        hashes = mix(hashes).view(np.int64)
+        good = ((left >= WINDOW) | (place == 0)) & (literals >= LITERALS) & differs
+        if keep is not None and n:
+            good &= keep[np.minimum(np.searchsorted(keep, hashes), len(keep) - 1)] == hashes if len(keep) else False
+        for i in np.flatnonzero(good):
+            r, p = int(row[i]), int(place[i])
+            at = np.flatnonzero(slots[i : i + min(WINDOW, left[i])])
+            yield r, p, int(hashes[i]), [words[r][p + k].strip(".,;:!?()\"'").lower() for k in at], doubtful[i + at].tolist()
 
 
 def template_windows(df: DataFrame, key: str, keep: np.ndarray | None = None) -> DataFrame:
-    """`key`, at, hash and slots of the template windows of `df.text`."""
+    """`key`, at, hash, slots and doubtful (whether a slot may be a plain word) of the template windows of `df.text`."""
     shared = df.sparkSession.sparkContext.broadcast(keep)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,13 +124,12 @@ def template_windows(df: DataFrame, key: str, keep: np.ndarray | None = None) ->
             for at in range(0, len(batch), 128):
                 part = batch.slice(at, 128)
                 if found := list(windows(part.column(1).to_pylist(), shared.value)):
-                    rows, places, hashes, slots = zip(*found)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(rows)), pa.array(places, pa.int64()), pa.array(hashes, pa.int64()), pa.array(slots, pa.list_(pa.string()))], [key, "at", "hash", "slots"]
-                    )
+                    rows, *rest = zip(*found)
+                    kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.bool_()))
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, rest, kinds)], [key, "at", "hash", "slots", "doubtful"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(cut, f"{key} {kind}, at long, hash long, slots array<string>")
+    return df.select(key, "text").mapInArrow(cut, f"{key} {kind}, at long, hash long, slots array<string>, doubtful array<boolean>")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -123,7 +138,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     Numbers, units and names become typed placeholders, and windows of eight
     template words are joined by hash. An alignment counts if its placeholders are
     filled consistently: one value of the item always stands for one value of the
-    document, and the other way round. A document holds an item if at least
+    document, and the other way round. A capitalised word that opens a sentence is
+    matched both as a plain word and as a name. A document holds an item if at least
     `min_share` of the item's windows are found.
 
     Returns row_key (a hash of doc_id and text), doc_id, item_id, n_found, n_windows. Null
@@ -131,15 +147,24 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     be told from chance and is never found; repeated documents each hold what
     they hold; an empty benchmark is found nowhere.
     """
-    items = template_windows(benchmark, "item_id").withColumnsRenamed({"at": "item_at", "slots": "item_slots"}).distinct()
+    items = template_windows(benchmark, "item_id").withColumnsRenamed({"at": "item_at", "slots": "item_slots", "doubtful": "item_doubtful"}).distinct()
     known = items.select("hash").distinct()
     small = known.limit(FILTERED + 1).count() <= FILTERED
     keep = np.sort(known.toArrow()["hash"].to_numpy()) if small else None
     keyed = docs.select(F.struct(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id").alias("doc"), "text")
     found = template_windows(keyed, "doc", keep).join(items, "hash")
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
-    aligned = found.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("places"), pairs.alias("pairs"))
-    one_to_one = (F.size(F.array_distinct("pairs.item_slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
-    covered = aligned.where(one_to_one).groupBy("doc", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
+    pairs = F.transform(
+        F.arrays_zip("item_slots", "slots", "item_doubtful", "doubtful"),
+        lambda p: F.struct(F.struct(p["item_slots"].alias("item"), p["slots"].alias("doc")).alias("values"), (p["item_doubtful"] | p["doubtful"]).alias("doubtful")),
+    )
+    aligned = found.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
+    aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
+    aligned = aligned.withColumns({"sure": F.array_distinct(F.filter("pairs", lambda p: ~p["doubtful"])["values"]), "all": F.array_distinct("pairs.values")})
+    one_to_one = (F.size(F.array_distinct("sure.item")) == F.size("sure")) & (F.size(F.array_distinct("sure.doc")) == F.size("sure"))
+    # A sentence opener that stands for several words is no name: only the windows that take it for one are left out.
+    several = F.filter(F.array_distinct("all.item"), lambda v: F.size(F.filter("all", lambda p: p["item"] == v)) > 1)
+    agreed = F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda p: p["doubtful"] & F.array_contains("several", p["values"]["item"])))
+    places = aligned.where(one_to_one).withColumn("several", several).select("doc", "item_id", agreed["item_at"].alias("places"))
+    covered = places.groupBy("doc", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
     return covered.join(totals, covered.item_id.eqNullSafe(totals.item_id)).where(F.col("n_found") >= min_share * F.col("n_windows")).select("doc.row_key", "doc.doc_id", covered.item_id, "n_found", "n_windows")

@@ -206,6 +206,20 @@ def test_benchmark_questions_are_found_with_other_numbers(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 9)]
 
 
+def _holders(spark, item, *texts):
+    """Which of the `texts` hold the `item`."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(r.doc_id for r in find_benchmark_items(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect())
+
+
+def test_names_that_open_sentences_may_change(spark):
+    # Questions made up for the test.
+    item = "Tom has 3 red apples in a bag. Tom eats 2 of them. How many are left?"
+    same = "Ann has 7 red apples in a bag. Ann eats 5 of them. How many are left?"
+    other = "Ann has 7 red apples in a bag. Ben eats 5 of the green pears that Ann left on the table."
+    assert _holders(spark, item, item, same, f"Some words before it. {same} And more.", f"I ask: if {item}", other) == [0, 1, 2, 3]
+
+
 def test_site_boilerplate_goes_and_page_text_stays(spark):
     page = lambda i, host: (i, f"https://{host}/{i}", f"<nav><a>Home</a></nav><script>x<p>y</script><p>Own {host} line {i}</p><div>Footer of {host}</div>")
     pages = [page(i, "a.example") for i in range(8)] + [page(8, "b.example"), (9, None, "<p>Home</p>"), (10, "no url", None)]

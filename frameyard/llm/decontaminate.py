@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameyard.llm.common import mix
+from frameyard.llm.common import mix, staged
 
-#: Words of a template window, and how many of them must be words rather than placeholders.
+#: Words of a template window, and how many of them must be words rather than placeholders. A window with fewer is matched word by word.
 WINDOW, LITERALS = 8, 4
 #: Up to so many benchmark windows are sent to the executors, 8 bytes each, to leave out windows that match none.
 FILTERED = 4_000_000
@@ -67,8 +67,8 @@ class Words(dict):
 _words = Words()
 
 
-def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each text, their template codes in a row, which of them may be names as well, and where each text begins.
+def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of each text, their literal and template codes in a row, which of them may be names as well, and where each text begins.
 
     A capitalised word that does not open a sentence is a name. One that does
     may be either, and has the code of a plain word.
@@ -79,45 +79,60 @@ def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.n
     opens = np.ones(len(codes) + 1, bool)
     opens[1:] = codes & ENDS > 0
     opens[starts] = True
-    opens, kinds = opens[:-1], codes & KINDS
-    named = np.where((codes & CAPITAL > 0) & ~opens, NAME, codes & ~np.int64(MARKS))
-    return words, np.where(kinds > 0, kinds, named), (codes & NAME > 0) & opens, starts
+    opens, kinds, literal = opens[:-1], codes & KINDS, codes & ~np.int64(MARKS)
+    named = np.where((codes & CAPITAL > 0) & ~opens, NAME, literal)
+    return words, literal, np.where(kinds > 0, kinds, named), (codes & NAME > 0) & opens, starts
 
 
-def windows(texts: list[str | None], keep: np.ndarray | None) -> Iterator[tuple[int, int, int, list[str], list[bool]]]:
-    """Row, position, hash and placeholder values of each template window, of those in the sorted `keep` if given.
+def windows(texts: list[str | None], wanted: tuple[set[tuple[int, bool]], np.ndarray | None] | None = None) -> Iterator[tuple]:
+    """Row, position, hash, length, whether it is literal, placeholder values and doubts of each window.
 
     A window with words that may be names comes twice: with these as plain words, and as
-    names. The last list tells which placeholders are such words. A text shorter than a
-    window has one window: the whole text.
+    names. The doubts tell which placeholders are such words. A window with too few plain
+    words is literal: it has no placeholders. A text shorter than a window has one window,
+    the whole text.
+
+    With `wanted`, the texts are searched: it holds the lengths and kinds of the windows to
+    cut at every position, and their sorted hashes, or None for all.
     """
-    words, plain, maybe, starts = template(texts)
+    words, literal, plain, maybe, starts = template(texts)
     sizes, n = np.diff(starts), len(plain)
+    if not n:
+        return
     row = np.repeat(np.arange(len(texts)), sizes)
     place = np.arange(n) - starts[row]
     left = sizes[row] - place
-    for codes, names in ((plain, np.zeros(n, bool)), (np.where(maybe, NAME, plain), maybe)):
-        slots = np.append(codes & MARKS > 0, np.zeros(WINDOW, bool))
-        padded, doubtful = np.append(mix(codes.astype(np.uint64)), np.zeros(WINDOW, np.uint64)), np.append(names, np.zeros(WINDOW, bool))
-        hashes, literals, differs = np.zeros(n, np.uint64), np.zeros(n, int), np.full(n, codes is plain)
-        for k in range(WINDOW):
-            inside = left > k
-            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, padded[k : n + k], np.uint64(0))
-            literals += inside & ~slots[k : n + k]
-            differs |= inside & doubtful[k : n + k]
-        hashes = mix(hashes).view(np.int64)
-        good = ((left >= WINDOW) | (place == 0)) & (literals >= LITERALS) & differs
-        if keep is not None and n:
-            good &= keep[np.minimum(np.searchsorted(keep, hashes), len(keep) - 1)] == hashes if len(keep) else False
-        for i in np.flatnonzero(good):
-            r, p = int(row[i]), int(place[i])
-            at = np.flatnonzero(slots[i : i + min(WINDOW, left[i])])
-            yield r, p, int(hashes[i]), [words[r][p + k].strip(".,;:!?()\"'").lower() for k in at], doubtful[i + at].tolist()
-
-
-def template_windows(df: DataFrame, key: str, keep: np.ndarray | None = None) -> DataFrame:
-    """`key`, at, hash, slots and doubtful (whether a slot may be a plain word) of the template windows of `df.text`."""
-    shared = df.sparkSession.sparkContext.broadcast(keep)
+    shapes, keep = wanted or ({(k, exact) for k in {min(int(s), WINDOW) for s in sizes if s} for exact in (False, True)}, None)
+    within = lambda flags, length: np.diff(np.concatenate([[0], np.cumsum(flags), np.full(length - 1, flags.sum())])[np.array([[0], [length]]) + np.arange(n)], axis=0)[0]
+    for codes, names, exact in ((plain, np.zeros(n, bool), False), (np.where(maybe, NAME, plain), maybe, False), (literal, np.zeros(n, bool), True)):
+        slots = codes & MARKS > 0
+        padded, hashes = np.append(mix(codes.astype(np.uint64)), np.zeros(WINDOW, np.uint64)), np.zeros(n, np.uint64)
+        for length in range(1, max((k for k, e in shapes if e == exact), default=0) + 1):
+            hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + padded[length - 1 : n + length - 1]
+            if (length, exact) not in shapes or length < LITERALS:
+                continue
+            named = mix(hashes + np.uint64(2 * length + exact)).view(np.int64)
+            good = left >= length
+            if not wanted and length < WINDOW:
+                good &= sizes[row] == length
+            if not exact:
+                good &= length - within(slots, length) >= LITERALS
+            elif not wanted:
+                good &= length - within(plain & MARKS > 0, length) < LITERALS
+            if names is maybe:
+                good &= within(maybe, length) > 0
+            if keep is not None:
+                good &= keep[np.minimum(np.searchsorted(keep, named), len(keep) - 1)] == named if len(keep) else False
+            for i in np.flatnonzero(good):
+                r, p = int(row[i]), int(place[i])
+                at = np.flatnonzero(slots[i : i + length])
+                yield r, p, int(named[i]), length, exact, [words[r][p + k].strip(".,;:!?()\"'").lower() for k in at], names[i + at].tolist()
+
+
+def template_windows(df: DataFrame, key: str, wanted: tuple[set[tuple[int, bool]], np.ndarray | None] | None = None) -> DataFrame:
+    """`key` and the `windows` of `df.text`: at, hash, length, literal, slots and doubtful (whether a slot may be a plain word)."""
+    shared = df.sparkSession.sparkContext.broadcast(wanted)
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.string()), pa.list_(pa.bool_()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +140,10 @@ def template_windows(df: DataFrame, key: str, keep: np.ndarray | None = None) ->
                 part = batch.slice(at, 128)
                 if found := list(windows(part.column(1).to_pylist(), shared.value)):
                     rows, *rest = zip(*found)
-                    kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.bool_()))
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, rest, kinds)], [key, "at", "hash", "slots", "doubtful"])
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), *map(pa.array, rest, kinds)], [key, "at", "hash", "length", "literal", "slots", "doubtful"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(key, "text").mapInArrow(cut, f"{key} {kind}, at long, hash long, slots array<string>, doubtful array<boolean>")
+    return df.select(key, "text").mapInArrow(cut, f"{key} {kind}, at long, hash long, length long, literal boolean, slots array<string>, doubtful array<boolean>")
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
@@ -140,31 +154,41 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     filled consistently: one value of the item always stands for one value of the
     document, and the other way round. A capitalised word that opens a sentence is
     matched both as a plain word and as a name. A document holds an item if at least
-    `min_share` of the item's windows are found.
+    `min_share` of the item's windows are found. Windows with fewer than four plain
+    words, as in titles and rows of numbers, are found only word by word; an item
+    is also held if `min_share` of its other windows are found. An item shorter than
+    a window is looked for as a whole.
 
     Returns row_key (a hash of doc_id and text), doc_id, item_id, n_found, n_windows. Null
-    and empty texts hold nothing; an item with fewer than four plain words can't
+    and empty texts hold nothing; an item of fewer than four words can't
     be told from chance and is never found; repeated documents each hold what
     they hold; an empty benchmark is found nowhere.
     """
-    items = template_windows(benchmark, "item_id").withColumnsRenamed({"at": "item_at", "slots": "item_slots", "doubtful": "item_doubtful"}).distinct()
+    items = staged(template_windows(benchmark, "item_id").distinct(), "benchmark-windows")
+    shapes = {tuple(r) for r in items.select("length", "literal").distinct().collect()}
+    items = items.drop("length").withColumnsRenamed({"at": "item_at", "slots": "item_slots", "doubtful": "item_doubtful"})
     known = items.select("hash").distinct()
     small = known.limit(FILTERED + 1).count() <= FILTERED
     keep = np.sort(known.toArrow()["hash"].to_numpy()) if small else None
     keyed = docs.select(F.struct(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id").alias("doc"), "text")
-    found = template_windows(keyed, "doc", keep).join(items, "hash")
+    found = template_windows(keyed, "doc", (shapes, keep)).drop("length", "literal").join(items, "hash")
     pairs = F.transform(
         F.arrays_zip("item_slots", "slots", "item_doubtful", "doubtful"),
         lambda p: F.struct(F.struct(p["item_slots"].alias("item"), p["slots"].alias("doc")).alias("values"), (p["item_doubtful"] | p["doubtful"]).alias("doubtful")),
     )
-    aligned = found.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("item_at", pairs.alias("pairs"))).alias("windows"))
+    aligned = found.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("item_at", "literal", pairs.alias("pairs"))).alias("windows"))
     aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
     aligned = aligned.withColumns({"sure": F.array_distinct(F.filter("pairs", lambda p: ~p["doubtful"])["values"]), "all": F.array_distinct("pairs.values")})
     one_to_one = (F.size(F.array_distinct("sure.item")) == F.size("sure")) & (F.size(F.array_distinct("sure.doc")) == F.size("sure"))
     # A sentence opener that stands for several words is no name: only the windows that take it for one are left out.
     several = F.filter(F.array_distinct("all.item"), lambda v: F.size(F.filter("all", lambda p: p["item"] == v)) > 1)
     agreed = F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda p: p["doubtful"] & F.array_contains("several", p["values"]["item"])))
-    places = aligned.where(one_to_one).withColumn("several", several).select("doc", "item_id", agreed["item_at"].alias("places"))
-    covered = places.groupBy("doc", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_found"))
-    totals = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
-    return covered.join(totals, covered.item_id.eqNullSafe(totals.item_id)).where(F.col("n_found") >= min_share * F.col("n_windows")).select("doc.row_key", "doc.doc_id", covered.item_id, "n_found", "n_windows")
+    places = aligned.where(one_to_one).withColumn("several", several).select("doc", "item_id", F.explode(agreed).alias("window")).select("doc", "item_id", "window.item_at", "window.literal").distinct()
+    # A position has either template windows or a literal one.
+    tally = lambda own, all_: (F.count_distinct("item_at").alias(all_), F.count_distinct(F.when(~F.col("literal"), F.col("item_at"))).alias(own))
+    covered = places.groupBy("doc", "item_id").agg(*tally("template_found", "all_found"))
+    totals = items.groupBy("item_id").agg(*tally("templates", "all"))
+    whole, by_template = F.col("all_found") >= min_share * F.col("all"), (F.col("template_found") > 0) & (F.col("template_found") >= min_share * F.col("templates"))
+    held = covered.join(totals, covered.item_id.eqNullSafe(totals.item_id)).where(whole | by_template)
+    n_found, n_windows = F.when(whole, F.col("all_found")).otherwise(F.col("template_found")), F.when(whole, F.col("all")).otherwise(F.col("templates"))
+    return held.select("doc.row_key", "doc.doc_id", covered.item_id, n_found.alias("n_found"), n_windows.alias("n_windows"))

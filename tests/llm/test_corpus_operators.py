@@ -220,6 +220,16 @@ def test_names_that_open_sentences_may_change(spark):
     assert _holders(spark, item, item, same, f"Some words before it. {same} And more.", f"I ask: if {item}", other) == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize(
+    "item",
+    ["What is the capital of France?", "WHICH OF THESE LARGE RIVERS FLOWS THROUGH THE OLD TOWN OF BASEL?", "The Long Road From The Green Hills To The Sea", "Add 3 4 5 6 7 8 9 10 and 11 12 13", "WHAT IS 3 PLUS 4?"],
+)
+def test_short_and_capitalised_questions_are_found_inside_a_page(spark, item):
+    # Questions made up for the test.
+    page = "A page of other words that ask for nothing stands here. {} And it goes on for some words more."
+    assert _holders(spark, item, item, page.format(item), page.format("Berlin is the capital of Germany."), page.format("")) == [0, 1]
+
+
 def test_site_boilerplate_goes_and_page_text_stays(spark):
     page = lambda i, host: (i, f"https://{host}/{i}", f"<nav><a>Home</a></nav><script>x<p>y</script><p>Own {host} line {i}</p><div>Footer of {host}</div>")
     pages = [page(i, "a.example") for i in range(8)] + [page(8, "b.example"), (9, None, "<p>Home</p>"), (10, "no url", None)]

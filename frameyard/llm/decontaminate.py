@@ -29,6 +29,8 @@ UNITS = frozenset(
     "second seconds minute minutes hour hours day days week weeks month months year years cent cents dollar dollars euro euros percent degrees mph".split()
 )
 
+#: Units by their plural or other spelling, where both stand for one unit.
+SINGULAR = {u: u[:-1] for u in UNITS if u[-1] == "s" and u[:-1] in UNITS} | {"inches": "inch", "feet": "foot", "litre": "liter", "litres": "liter", "liters": "liter"}
 #: Words that open sentences without being names.
 OPENERS = frozenset(
     "a an the this that these those there here i he she it we you they his her its our your their my what which who whom whose when where why how if in on at by for from of to "
@@ -67,6 +69,12 @@ class Words(dict):
 _words = Words()
 
 
+def value(word: str) -> str:
+    """What a placeholder stands for: the bare lower-case word, units in the singular."""
+    bare = word.strip(".,;:!?()\"'").lower()
+    return SINGULAR.get(bare, bare)
+
+
 def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text, their literal and template codes in a row, which of them may be names as well, and where each text begins.
 
@@ -126,7 +134,7 @@ def windows(texts: list[str | None], wanted: tuple[set[tuple[int, bool]], np.nda
             for i in np.flatnonzero(good):
                 r, p = int(row[i]), int(place[i])
                 at = np.flatnonzero(slots[i : i + length])
-                yield r, p, int(named[i]), length, exact, [words[r][p + k].strip(".,;:!?()\"'").lower() for k in at], names[i + at].tolist()
+                yield r, p, int(named[i]), length, exact, [value(words[r][p + k]) for k in at], names[i + at].tolist()
 
 
 def template_windows(df: DataFrame, key: str, wanted: tuple[set[tuple[int, bool]], np.ndarray | None] | None = None) -> DataFrame:
@@ -151,8 +159,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
 
     Numbers, units and names become typed placeholders, and windows of eight
     template words are joined by hash. An alignment counts if its placeholders are
-    filled consistently: one value of the item always stands for one value of the
-    document, and the other way round. A capitalised word that opens a sentence is
+    filled consistently: each value of the item always stands for one value of the
+    document; two values may become the same. A capitalised word that opens a sentence is
     matched both as a plain word and as a name. A document holds an item if at least
     `min_share` of the item's windows are found. Windows with fewer than four plain
     words, as in titles and rows of numbers, are found only word by word; an item
@@ -179,11 +187,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     aligned = found.groupBy("doc", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set(F.struct("item_at", "literal", pairs.alias("pairs"))).alias("windows"))
     aligned = aligned.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
     aligned = aligned.withColumns({"sure": F.array_distinct(F.filter("pairs", lambda p: ~p["doubtful"])["values"]), "all": F.array_distinct("pairs.values")})
-    one_to_one = (F.size(F.array_distinct("sure.item")) == F.size("sure")) & (F.size(F.array_distinct("sure.doc")) == F.size("sure"))
+    consistent = F.size(F.array_distinct("sure.item")) == F.size("sure")
     # A sentence opener that stands for several words is no name: only the windows that take it for one are left out.
     several = F.filter(F.array_distinct("all.item"), lambda v: F.size(F.filter("all", lambda p: p["item"] == v)) > 1)
     agreed = F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda p: p["doubtful"] & F.array_contains("several", p["values"]["item"])))
-    places = aligned.where(one_to_one).withColumn("several", several).select("doc", "item_id", F.explode(agreed).alias("window")).select("doc", "item_id", "window.item_at", "window.literal").distinct()
+    places = aligned.where(consistent).withColumn("several", several).select("doc", "item_id", F.explode(agreed).alias("window")).select("doc", "item_id", "window.item_at", "window.literal").distinct()
     # A position has either template windows or a literal one.
     tally = lambda own, all_: (F.count_distinct("item_at").alias(all_), F.count_distinct(F.when(~F.col("literal"), F.col("item_at"))).alias(own))
     covered = places.groupBy("doc", "item_id").agg(*tally("template_found", "all_found"))

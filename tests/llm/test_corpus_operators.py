@@ -230,6 +230,15 @@ def test_short_and_capitalised_questions_are_found_inside_a_page(spark, item):
     assert _holders(spark, item, item, page.format(item), page.format("Berlin is the capital of Germany."), page.format("")) == [0, 1]
 
 
+def test_two_values_of_a_question_may_become_one(spark):
+    # Questions made up for the test.
+    fruit = "the girl has {} apples and {} pears in her basket, how many pieces of fruit does she have?"
+    walk = "the boy walks 1 {} to school and then 3 {} to the lake, how far does he walk in all?"
+    assert _holders(spark, fruit.format(5, 3), fruit.format(4, 4)) == [0]
+    assert _holders(spark, walk.format("mile", "miles"), walk.format("km", "km")) == [0]
+    assert _holders(spark, walk.format("km", "km"), walk.format("mile", "miles"), walk.format("mile", "yards")) == [0]
+
+
 def test_site_boilerplate_goes_and_page_text_stays(spark):
     page = lambda i, host: (i, f"https://{host}/{i}", f"<nav><a>Home</a></nav><script>x<p>y</script><p>Own {host} line {i}</p><div>Footer of {host}</div>")
     pages = [page(i, "a.example") for i in range(8)] + [page(8, "b.example"), (9, None, "<p>Home</p>"), (10, "no url", None)]

@@ -3,11 +3,12 @@
 A repeated string contains the same anchor wherever it stands: the 32-byte piece
 of lowest hash. Texts are cut into regions around anchors that occur twice, regions
 of one anchor meet in a task, and a suffix array over them finds the repeats.
+Strings around very common anchors are counted by hash instead, so that no task
+holds all of them.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ from frameyard.llm.common import RollingHash, mix, staged, text_blocks
 
 #: Length of an anchor in bytes.
 ANCHOR = 32
-#: Regions of an anchor with more occurrences than this are dealt out further by what they hold.
+#: Strings around an anchor with more occurrences than this are counted by hash.
 BUSY = 20_000
 #: Distinct region text that one suffix array covers, at least, in bytes.
 CHUNK = 1 << 20
@@ -148,58 +149,83 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def anchor_places(texts: DataFrame, length: int) -> DataFrame:
-    """anchor, text_key, and the first and last place of each anchor of each of the `texts` (text_key, text)."""
+    """anchor, text_key, and the number of regions of each anchor of each of the `texts` (text_key, text)."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_blocks(batch.column(1)):
-                text, starts, _, _, hashes = anchored(data, offsets, length)
-                own, places = mix(hashes) + text.astype(np.uint64), (starts - offsets[text]).astype(np.int32)
-                once = np.unique(own, return_index=True)[1]
-                last = len(own) - 1 - np.unique(own[::-1], return_index=True)[1]
-                columns = [pa.array(hashes[once].view(np.int64)), batch.column(0).take(pa.array(text[once] + first)), pa.array(places[once]), pa.array(places[last])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "text_key", "first", "last"])
+                text, _, _, _, hashes = anchored(data, offsets, length)
+                once, times = np.unique(mix(hashes) + text.astype(np.uint64), return_index=True, return_counts=True)[1:]
+                columns = [pa.array(hashes[once].view(np.int64)), batch.column(0).take(pa.array(text[once] + first)), pa.array(times.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "text_key", "times"])
 
-    return texts.select("text_key", "text").mapInArrow(find, "anchor long, text_key long, first int, last int")
+    return texts.select("text_key", "text").mapInArrow(find, "anchor long, text_key long, times int")
 
 
-def regions(texts: DataFrame, length: int) -> DataFrame:
-    """The regions of `texts` (text_key, n_bytes, place, anchors, busy, text) around the anchors listed with each.
+def listed(anchors: pa.ListArray, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which runs have an anchor that is in the list of their text."""
+    values = np.array(anchors.flatten().to_numpy(zero_copy_only=False), np.int64).view(np.uint64)
+    owner = np.repeat(np.arange(len(anchors)), anchors.value_lengths().to_numpy(zero_copy_only=False))
+    return np.isin(mix(hashes) + text.astype(np.uint64), mix(values) + owner.astype(np.uint64))
 
-    Regions of one `part` can repeat each other. A busy anchor's regions are cut
-    by the distance of the starts to the anchor, and dealt by the bytes that all
-    strings of the cut hold, so equal strings still meet.
-    """
-    step = 16
+
+def regions(texts: DataFrame, length: int) -> DataFrame:
+    """The regions of `texts` (text_key, n_bytes, place, anchors, text) around the anchors listed with each."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, sizes, places = (batch.column(i).to_pylist() for i in range(3))
-            for first, end, data, offsets in text_blocks(batch.column(5)):
-                text, starts, ends, at, hashes = anchored(data, offsets, length)
-                own = mix(hashes) + text.astype(np.uint64)
-
-                def listed(column: int) -> np.ndarray:
-                    lists = batch.column(column).slice(first, end - first)
-                    values = np.array(lists.flatten().to_numpy(zero_copy_only=False), np.int64).view(np.uint64)
-                    return np.isin(own, mix(values) + np.repeat(np.arange(end - first), lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.uint64))
-
-                busy, rows, raw = listed(4), [], data.tobytes()
-                for r in np.flatnonzero(listed(3)):
-                    i, a, b, anchor, part = int(text[r]), int(starts[r]), int(ends[r]), int(at[r]), int(hashes[r].view(np.int64))
-                    pieces = [(part, a, b)]
-                    if busy[r]:
-                        pieces = []
-                        for k in range((anchor - b + 1) // step, (anchor - a) // step + 1):
-                            lo, hi = max(a, anchor - k * step - step + 1), min(b, anchor - k * step + 1)
-                            core = raw[anchor - k * step : anchor - k * step - step + 1 + length]
-                            pieces.append(((part ^ zlib.crc32(core, k) << 20), lo, hi))
-                    rows += [(p, keys[first + i], sizes[first + i], places[first + i], lo - int(offsets[i]), raw[lo : hi + length - 1]) for p, lo, hi in pieces]
+            for first, end, data, offsets in text_blocks(batch.column(4)):
+                text, starts, ends, _, hashes = anchored(data, offsets, length)
+                rows, raw = [], data.tobytes()
+                for r in np.flatnonzero(listed(batch.column(3).slice(first, end - first), text, hashes)):
+                    i, a, b = int(text[r]), int(starts[r]), int(ends[r])
+                    rows.append((int(hashes[r].view(np.int64)), keys[first + i], sizes[first + i], places[first + i], a - int(offsets[i]), raw[a : b + length - 1]))
                 if rows:
                     kinds = [pa.int64()] * 5 + [pa.binary()]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["part", "text_key", "n_bytes", "place", "start", "bytes"])
 
-    return texts.select("text_key", "n_bytes", "place", "anchors", "busy", "text").mapInArrow(cut, "part long, text_key long, n_bytes long, place long, start long, bytes binary")
+    return texts.select("text_key", "n_bytes", "place", "anchors", "text").mapInArrow(cut, "part long, text_key long, n_bytes long, place long, start long, bytes binary")
+
+
+def strings(texts: DataFrame, length: int) -> DataFrame:
+    """Every string of `length` bytes of `texts` (text_key, n_bytes, place, busy, text) around the busy anchors listed with each.
+
+    A string is named by its anchor and its hash.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch.column(4)):
+                text, starts, ends, _, hashes = anchored(data, offsets, length)
+                runs = np.flatnonzero(listed(batch.column(3).slice(first, end - first), text, hashes))
+                spans, prefixes = (ends - starts)[runs], _rolling.prefixes(data)
+                edges = np.append(0, np.cumsum(spans))
+                for at in range(0, int(edges[-1]), 1 << 16):
+                    nth = np.arange(at, min(at + (1 << 16), edges[-1]))
+                    own = np.searchsorted(edges, nth, "right") - 1
+                    run, begin = runs[own], starts[runs[own]] + nth - edges[own]
+                    rows = pa.array(text[run] + first)
+                    named = [pa.array(h.view(np.int64)) for h in (hashes[run], _rolling.slices(prefixes, begin, begin + length))]
+                    yield pa.RecordBatch.from_arrays([*named, *(batch.column(i).take(rows) for i in range(3)), pa.array(begin - offsets[text[run]])], ["anchor", "string", "text_key", "n_bytes", "place", "start"])
+
+    return texts.select("text_key", "n_bytes", "place", "busy", "text").mapInArrow(cut, "anchor long, string long, text_key long, n_bytes long, place long, start long")
+
+
+def common_repeats(texts: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """What `repeats` returns, for the strings around busy anchors.
+
+    Equal strings are counted before they are shuffled, and only those found more than once are joined back.
+    """
+    found = strings(texts.where(F.size("busy") > 0), length)
+    where = F.struct("place", "text_key", "start")
+    tally = [F.count("*").alias("n"), *([F.min(where).alias("head")] if keep_first else [])]
+    # Staged, so that a short list is known to be short and is sent to the strings.
+    several = staged(found.groupBy("anchor", "string").agg(*tally).where("n > 1").drop("n"), "common-strings")
+    again = found.join(several, ["anchor", "string"])
+    if keep_first:
+        again = again.where(where != F.col("head"))
+    return again.select("text_key", "n_bytes", F.col("start").alias("first"), (F.col("start") + 1).alias("last"))
 
 
 def repeats(found: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -245,11 +271,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
     distinct = staged(texts.groupBy(*named).agg(F.min("row_key").alias("row_key"), F.min(F.col("doc_id").cast("long")).alias("place"), F.count("*").alias("copies")), "distinct-texts")
     anchors = staged(anchor_places(texts, length), "anchors")
     # Copies of a text have the same anchors, which don't count as repeats here.
-    shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi"), F.bool_or(F.col("first") < F.col("last")).alias("twice"), F.count("*").alias("n")).where("lo <> hi or twice").select("anchor", (F.col("n") > BUSY).alias("is_busy"))
-    listed = anchors.select("anchor", "text_key").join(shared, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("is_busy"), F.col("anchor"))).alias("busy"))
+    shared = anchors.groupBy("anchor").agg(F.min("text_key").alias("lo"), F.max("text_key").alias("hi"), F.max("times").alias("times"), F.sum("times").alias("n")).where("lo <> hi or times > 1").select("anchor", (F.col("n") > BUSY).alias("is_busy"))
+    listed = anchors.select("anchor", "text_key").join(shared, "anchor").groupBy("text_key").agg(F.collect_set(F.when(~F.col("is_busy"), F.col("anchor"))).alias("anchors"), F.collect_set(F.when(F.col("is_busy"), F.col("anchor"))).alias("busy"))
     about = distinct.join(listed, "text_key").withColumn("place", F.coalesce("place", F.lit((1 << 63) - 1)))
     involved = staged(texts.select("row_key", "text").join(about, "row_key").dropDuplicates(["row_key"]), "texts-with-repeats")
-    spans = repeats(regions(involved, length), length, keep_first).groupBy(*named).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    found = repeats(regions(involved, length), length, keep_first).unionByName(common_repeats(involved, length, keep_first))
+    spans = found.groupBy(*named).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from frameyard.llm import jaccard, jobs
+from frameyard.llm import jaccard, jobs, repeats
 from frameyard.llm.common import search_sorted
 from frameyard.llm.decontaminate import find_benchmark_items
 from frameyard.llm.encoding import WordTable, whole_tokens
@@ -140,6 +140,21 @@ def test_repeated_spans_match_all_substrings(docs, rows, monkeypatch, busy, keep
     assert got == want
 
 
+def test_a_common_passage_in_differing_surroundings_does_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUSY", 20)
+    together, compare = [], repeats.repeats
+    monkeypatch.setattr(repeats, "repeats", lambda found, *rest: together.extend(r["count"] for r in found.groupBy("part").count().collect()) or compare(found, *rest))
+    rng = random.Random(6)
+    passage, around = _sentence(rng, "xa", 100), [(_sentence(rng, "xa", 60), _sentence(rng, "xa", 60)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, f"{a}|{passage}|{b}") for i, (a, b) in enumerate(around)], "doc_id long, text string")
+    got = repeats.repeated_spans(docs, 100, keep_first=False).collect()
+    texts = [f"{a}|{passage}|{b}" for a, b in around]
+    places = Counter(t[k : k + 100] for t in texts for k in range(len(t) - 99))
+    again = [{j for k in range(len(t) - 99) if places[t[k : k + 100]] > 1 for j in range(k, k + 100)} for t in texts]
+    assert sorted(bytes(r.kept).decode() for r in got) == sorted("".join(c for j, c in enumerate(t) if j not in own) for t, own in zip(texts, again))
+    assert max(together, default=0) <= 20
+
+
 def test_languages_are_told_apart_on_held_out_texts(docs):
     model = train(docs, F.col("doc_id") % 3 != 0)
     got = identify_languages(docs, model).where("doc_id % 3 = 0 and lang is not null and text is not null").collect()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,17 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def slots_of(size: int, target: float, block: int, max_passes: int) -> tuple[int, int, int]:
+    """Block length of a source, its number of blocks, and the slots that bring it to its target.
+
+    Blocks are `block` words long, or shorter where the target would fill fewer than 512 slots.
+    """
+    block = min(block, max(1, int(target / 512)))
+    blocks = -(-size // block)
+    passes = int(target // size) if size else 0
+    return block, blocks, min(passes * blocks + round((target - passes * size) / block), max_passes * blocks)
+
+
 def schedule(df: DataFrame, source_of_slot: Column, slots: int) -> DataFrame:
     """Slots 0 to `slots` - 1 with their `source_ix` and their rank among the slots of that source."""
     drawn = df.sparkSession.range(slots).select(F.col("id").alias("slot"), source_of_slot.alias("source_ix"), F.floor(F.col("id") / CHUNK).alias("chunk"))
@@ -58,9 +71,11 @@ def mix_sources(
 
     `shares` gets the names of the sources (by code point, null last) and their
     sizes, and returns a weight for each and the words that the mix takes in all.
-    The mix is a row of slots of equal length. A golden-ratio sequence, mapped
-    through the cumulative targets, gives each slot its source, so any stretch of
-    the mix is close to the target weights. The n-th slot of a source takes the
+    The mix is a row of slots of equal length, shorter ones for sources that would
+    get only a few. A golden-ratio sequence that meets each number once, mapped
+    through the cumulative slots of the sources, gives each slot its source, so any
+    stretch of the mix is close to the target weights, and each source gets exactly
+    the slots that its target takes. The n-th slot of a source takes the
     n-th block of its shuffled words, and starts over after the last one,
     `max_passes` times at most.
 
@@ -78,30 +93,32 @@ def mix_sources(
     weights, total = shares(names, words) if names else ([], 0)
     targets = capped_targets(words, weights, total, max_passes)
     wanted = sum(targets)
-    # Short enough for 512 slots of the smallest source, long enough for 4 million slots in all.
+    # Short enough for 512 slots of the smallest source, long enough for 4 million slots in all. Sources that get too few have shorter blocks.
     block = max(1, int(min([t for t in targets if t > 0], default=1) / 512), int(wanted / (1 << 22)))
-    facts = spark.createDataFrame([(i, s, n, float(t), -(-n // block)) for i, (s, n, t) in enumerate(zip(names, words, targets))], "source_ix int, source string, source_size long, target double, blocks long")
-
-    edges, reached = [], 0.0
-    for t in targets[:-1]:
-        reached += t
-        edges.append(reached / max(wanted, 1e-9))
-    point = F.expr(f"(id + 1) * {GOLDEN}D % 1.0D")
-    slots = schedule(docs, search_sorted(edges, point), round(wanted / block))
+    plan = [slots_of(n, t, block, max_passes) for n, t in zip(words, targets)]
+    facts = spark.createDataFrame([(i, s, n, float(t), *p) for i, (s, n, t, p) in enumerate(zip(names, words, targets, plan))], "source_ix int, source string, source_size long, target double, length long, blocks long, slots long")
+
+    edges = list(accumulate(p[2] for p in plan))
+    drawn = edges[-1] if edges else 0
+    step = max(1, round(drawn * GOLDEN))
+    while math.gcd(step, drawn) > 1:
+        step += 1
+    slots = schedule(docs, search_sorted(edges[:-1], F.pmod((F.col("id") + 1) * step, F.lit(max(drawn, 1)))), drawn)
     used = slots.join(F.broadcast(facts.select("source_ix", "blocks")), "source_ix").where(F.col("blocks") > 0)
-    used = used.where(F.col("rank") < max_passes * F.col("blocks")).select("source_ix", "slot", (F.col("rank") % F.col("blocks")).alias("block"))
+    used = used.select("source_ix", "slot", (F.col("rank") % F.col("blocks")).alias("block"))
 
     stretch = F.shiftrightunsigned("row_key", 52)
-    laid = rows.join(F.broadcast(facts), rows.source.eqNullSafe(facts.source)).select("row_key", "doc_id", rows.source, "size", "source_ix", "source_size", "target", stretch.alias("stretch"))
+    laid = rows.join(F.broadcast(facts), rows.source.eqNullSafe(facts.source)).select("row_key", "doc_id", rows.source, "size", "source_ix", "source_size", "target", "length", "slots", stretch.alias("stretch"))
     inside = Window.partitionBy("source_ix", "stretch").orderBy("row_key", "doc_id", "size")
     before = Window.partitionBy("source_ix").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     bases = laid.groupBy("source_ix", "stretch").agg(F.sum("size").alias("words")).select("source_ix", "stretch", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("base"))
     laid = laid.withColumns({"nth": F.row_number().over(inside), "to": F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))})
     laid = laid.join(bases, ["source_ix", "stretch"]).withColumn("end", F.col("base") + F.col("to")).withColumn("start", F.col("end") - F.col("size"))
 
-    first, last = F.floor(F.col("start") / block), F.floor(F.greatest(F.col("end") - 1, F.col("start")) / block)
+    # Blocks from number `slots` on are never used; one piece stands for all of them.
+    first, last = (F.least(F.floor(at / F.col("length")), F.col("slots")) for at in (F.col("start"), F.greatest(F.col("end") - 1, F.col("start"))))
     pieces = laid.withColumn("block", F.explode(F.sequence(first, last)))
-    length = F.greatest(F.least(F.col("end"), (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block), F.lit(0))
+    length = F.greatest(F.least(F.col("end"), (F.col("block") + 1) * F.col("length")) - F.greatest(F.col("start"), F.col("block") * F.col("length")), F.lit(0))
     uses = used.groupBy("source_ix", "block").agg(F.count("*").alias("uses"))
     return (
         pieces.withColumn("words", length)

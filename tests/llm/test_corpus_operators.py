@@ -19,7 +19,7 @@ from frameyard.llm.encoding import WordTable, whole_tokens
 from frameyard.llm.jaccard import similarity_groups
 from frameyard.llm.language import identify_languages, train
 from frameyard.llm.line_dedup import remove_site_boilerplate
-from frameyard.llm.mixing import capped_targets
+from frameyard.llm.mixing import capped_targets, mix_sources
 from frameyard.llm.neighbours import search
 from frameyard.llm.repeats import keyed, repeated_spans
 from frameyard.llm.sharding import shard_by_size
@@ -177,6 +177,15 @@ def test_source_mix_comes_near_its_targets(spark, folder):
     assert sorted(map(repr, got)) == sorted(map(repr, jobs.source_mix(spark, folder).collect()))
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix(spark):
+    small = {"a": (300, 900), "b": (7, 14), "c": (1000, 500), "d": (5_000_000, 700)}
+    rows = [(s, 0, n) for s, (n, _) in small.items()] + [("e", i, 5_000_000) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, words long").withColumn("text", F.col("source"))
+    wanted = {**{s: t for s, (_, t) in small.items()}, "e": 5_000_000_000}
+    got = mix_sources(docs, F.col("words"), lambda names, sizes: ([wanted[s] for s in names], sum(wanted.values()))).groupBy("source").agg(F.sum("taken").alias("taken")).collect()
+    assert {r.source: r.taken for r in got} == pytest.approx(wanted, rel=0.002)
+
+
 def test_words_encode_as_the_library_does():
     text = jobs.tokenizer()
     library, rng = Tokenizer.from_str(text), random.Random(2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,14 @@ BLOCK = 2048
 
 
 def usable(vectors: pa.Array, size: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows whose vector is not null or zero, has only finite components, and has `size` of them; and these vectors."""
-    rows = [(i, v) for i, v in enumerate(vectors.to_pylist()) if v and None not in v and (size is None or len(v) == size)]
+    """Rows whose vector is not null or zero, has only finite components, and has `size` of them (default: as many as most have); and these vectors."""
+    rows = [(i, v) for i, v in enumerate(vectors.to_pylist()) if v and None not in v]
+    if size is None:
+        size = max(Counter(len(v) for _, v in rows).items(), key=lambda n: n[::-1], default=(0, 0))[0]
+    rows = [(i, v) for i, v in rows if len(v) == size]
     if not rows:
-        return np.zeros(0, int), np.zeros((0, size or 0))
-    at, matrix = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float) if size else np.array([v for _, v in rows if len(v) == len(rows[0][1])], float)
-    at = at if size else np.array([i for i, v in rows if len(v) == len(rows[0][1])])
+        return np.zeros(0, int), np.zeros((0, size))
+    at, matrix = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
     good = np.isfinite(matrix).all(1) & (matrix != 0).any(1)
     return at[good], matrix[good]
 
@@ -88,8 +91,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, centroids: int = 6
     where vectors form no clusters; clustered ones need a few hundredths.
 
     Returns query_id, rank, vec_id, score, nearest first, ties to the smaller
-    vec_id. Vectors that are null, zero, of another length than most of the first
-    rows, or hold a null or non-finite component take no part. A cell of any size is compared in
+    vec_id. Vectors that are null, zero, of another length than most of the
+    sample, or hold a null or non-finite component take no part. A cell of any size is compared in
     blocks, so a third of all rows in one cell is shared among many tasks.
     """
     spark = vectors.sparkSession

@@ -220,6 +220,12 @@ def test_neighbours_are_found_and_exact(spark):
     assert hits >= 0.9 * 5 * 13 and all(r.query_id < 630 for r in got)
 
 
+def test_a_first_vector_of_odd_length_does_not_hide_the_others(spark):
+    rows = [(0, [1.0, 2.0])] + [(i, [float(i), 1.0, 0.0]) for i in range(1, 30)]
+    got = search(spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1), F.col("vec_id") == 5, k=2, centroids=2).collect()
+    assert sorted(r.vec_id for r in got) == [4, 6]
+
+
 def test_benchmark_questions_are_found_with_other_numbers(spark):
     # Questions made up for the test.
     item = "On monday the baker Tom sold 12 loaves for 3 dollars each and later 12 rolls for free, how much money did the baker earn?"

@@ -68,7 +68,7 @@ def shard_by_size(rows: DataFrame, key: Column, tie: Column, size: Column, shard
     alone outweighs an even share; `tie` tells rows of one key apart. `size` is
     a positive number. Slots number the rows of a shard from 0 without gaps.
 
-    Only tallies of ranges reach the driver: `shards * ranges_per_shard * PARTS`
+    Only tallies of ranges reach the driver: three times `shards * ranges_per_shard * PARTS`
     rows at most. Nulls in key or tie hash like any other value; repeated rows
     get slots of their own; an empty table stays empty. The columns `shard` and
     `slot` replace columns of those names; `range_key`, `tie`, `size`, `range`
@@ -80,7 +80,10 @@ def shard_by_size(rows: DataFrame, key: Column, tie: Column, size: Column, shard
         "shard-rows",
     )
     total = packed.agg(F.sum("size")).first()[0] or 0
-    bounds = splitters(packed, total, shards * ranges_per_shard)
+    # A key as heavy as a range has a range of its own, so that no other key is split with it.
+    heavy = packed.groupBy("range_key").agg(F.sum("size").alias("size")).where(F.col("size") * (shards * ranges_per_shard) >= total)
+    alone = {b for r in heavy.collect() for b in (r.range_key, r.range_key + 1) if b < 1 << 63}
+    bounds = sorted(alone.union(splitters(packed, total, shards * ranges_per_shard)))
     placed = packed.withColumns({"range": search_sorted(bounds, F.col("range_key")), "part": F.pmod("tie", F.lit(PARTS)).cast("int")})
     tallies = placed.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     homes = spark.createDataFrame(pack([tuple(r) for r in tallies.collect()], shards), "range int, part int, shard int, base long")

@@ -82,6 +82,12 @@ def test_a_key_heavier_than_a_shard_is_split(spark):
     assert len(got) == 4 and all(abs(r["count"] - 1000) < 50 for r in got)
 
 
+def test_keys_beside_a_heavy_one_stay_whole(spark):
+    mixed = spark.range(4000).withColumn("text", F.when(F.col("id") < 3000, "same").otherwise((F.col("id") % 100).cast("string")))
+    got = shard_by_size(mixed, F.col("text"), F.col("id"), F.lit(10), 4, ranges_per_shard=1)
+    assert {r.n for r in got.where("text <> 'same'").groupBy("text").agg(F.count_distinct("shard").alias("n")).collect()} == {1}
+
+
 def test_similarity_groups_match_all_pairs(docs, rows):
     sets = []
     for r in rows:

@@ -115,8 +115,9 @@ def mix_sources(
     laid = laid.withColumns({"nth": F.row_number().over(inside), "to": F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))})
     laid = laid.join(bases, ["source_ix", "stretch"]).withColumn("end", F.col("base") + F.col("to")).withColumn("start", F.col("end") - F.col("size"))
 
-    # Blocks from number `slots` on are never used; one piece stands for all of them.
-    first, last = (F.least(F.floor(at / F.col("length")), F.col("slots")) for at in (F.col("start"), F.greatest(F.col("end") - 1, F.col("start"))))
+    # Blocks from number `slots` on are never used, so a document is cut no further than that.
+    first, last = F.floor(F.col("start") / F.col("length")), F.floor(F.greatest(F.col("end") - 1, F.col("start")) / F.col("length"))
+    last = F.greatest(first, F.least(last, F.col("slots") - 1))
     pieces = laid.withColumn("block", F.explode(F.sequence(first, last)))
     length = F.greatest(F.least(F.col("end"), (F.col("block") + 1) * F.col("length")) - F.greatest(F.col("start"), F.col("block") * F.col("length")), F.lit(0))
     uses = used.groupBy("source_ix", "block").agg(F.count("*").alias("uses"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from frameyard.llm.common import WORD
 from frameyard.llm.decontaminate import find_benchmark_items
+from frameyard.llm.exact_dedup import group_equal_texts
+from frameyard.llm.filter_audit import audit_filters
 from frameyard.llm.jaccard import similarity_groups
 from frameyard.llm.language import identify_languages, train
 from frameyard.llm.line_dedup import remove_site_boilerplate
@@ -20,6 +22,7 @@ from frameyard.llm.repeats import keyed, repeated_spans
 from frameyard.llm.sharding import shard_by_size
 from frameyard.llm.token_counts import count_tokens
 from frameyard.llm.token_files import read_token_files, write_token_files
+from frameyard.llm.whitening import whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -106,3 +109,18 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units."""
     return find_benchmark_items(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("row_key")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their first 32 principal components, each with variance 1."""
+    return whiten(table(spark, folder, "embeddings"), limit=32)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, step by step, in all 120 orders."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the one with the smallest id of those that have its text but for white space."""
+    return group_equal_texts(table(spark, folder, "documents"))

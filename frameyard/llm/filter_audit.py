@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 FILTERS = "ABCDE"
 DUPLICATE = 1 << FILTERS.index("E")
 #: A trie holds about this many bytes of text.
-TRIE_BYTES = 16 << 20
+TRIE_BYTES = 4 << 20
 #: Texts are dealt by at most this many different beginnings; beyond, those of one beginning are dealt by hash.
 MAX_RANGES = 4096
+#: Tries are dealt over at most this many tasks, which build one at a time.
+MAX_TASKS = 1 << 15
 #: Beginnings are compared up to this many characters.
 MAX_PREFIX = 512
 
@@ -153,7 +155,7 @@ def failed_filters(docs: DataFrame, source: str = "source") -> DataFrame:
                 failed.append(masks[t] | (DUPLICATE if settled else 0))
                 sent.append(None if settled else t)
                 place = bisect_right(bounds, t)
-                tries.append(k % first_trie[-1] if settled else first_trie[place] + zlib.crc32(t) % deals[place])
+                tries.append(-1 - k if settled else first_trie[place] + zlib.crc32(t) % deals[place])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(failed, pa.int32()), pa.array(tries, pa.int32()), pa.array(sent, pa.binary())], ["doc_id", "part", "failed", "trie", "text"]
             )
@@ -188,7 +190,8 @@ def failed_filters(docs: DataFrame, source: str = "source") -> DataFrame:
 
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("part"), F.col("text"))
     screened = columns.mapInArrow(screen, "doc_id long, part string, failed int, trie int, text binary")
-    dealt = screened.repartition("trie").sortWithinPartitions("trie")
+    tasks = min(max(first_trie[-1], int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), MAX_TASKS)
+    dealt = screened.repartitionById(tasks, F.pmod("trie", F.lit(tasks))).sortWithinPartitions("trie")
     return dealt.mapInArrow(settle, "doc_id long, part string, failed int")
 
 

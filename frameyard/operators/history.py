@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frameyard.functions.dates import day_end, utc_date
+from frameyard.operators.asof import as_of
 
 
 def _last_of_day(log: DataFrame, keys: list[str], at: str, values: list[str]) -> DataFrame:
@@ -68,3 +69,14 @@ def album_growth(stays: DataFrame) -> DataFrame:
     daily = daily.groupBy("album_id", "date").agg(F.sum("added").alias("added_files"), F.sum("removed").alias("removed_files"))
     so_far = Window.partitionBy("album_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("files", F.sum(F.col("added_files") - F.col("removed_files")).over(so_far))
+
+
+def uploads_by_preference(files: DataFrame, log: DataFrame) -> DataFrame:
+    """Files and their distinct owners per month of upload and the settings in force when each was uploaded.
+
+    Both settings are null for files uploaded before their owner first saved any.
+    """
+    known = as_of(files.select("user_id", "uploaded_datetime"), "uploaded_datetime", log, "changed_datetime", "user_id", ["is_dark_theme", "is_ai_allowed"])
+    month = F.trunc(utc_date(F.col("uploaded_datetime")), "month").alias("month")
+    counted = known.groupBy(month, "is_dark_theme", "is_ai_allowed")
+    return counted.agg(F.count(F.lit(1)).alias("files"), F.count_distinct("user_id").alias("users"))

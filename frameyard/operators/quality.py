@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frameyard.operators.load import LoadError
@@ -105,6 +105,30 @@ def table_checks(name: str, df: DataFrame, decl: Table, parents: dict[str, DataF
     return _union(parts)
 
 
+def hash_sums(*columns: str) -> list[Column]:
+    """Aggregates that are equal for equal collections of rows, in any order, and next to never for others.
+
+    The number of rows, and the sums of both halves of their 64-bit hashes, which do not
+    overflow below two billion rows.
+    """
+    h = F.xxhash64(*columns)
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(h, 32)).alias("high"), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
+
+
+def uneven_days(rows: DataFrame, decl: Table, key: str, entities: DataFrame, dim_date: DataFrame) -> list[int]:
+    """Date keys of a dense snapshot that do not have exactly one complete row for each of `entities` (column id).
+
+    Days are compared with the dimension by number and hash sum of their keys, so a
+    task shuffles one row per day it holds, not its dense rows. A repeated, missing
+    or unknown key changes the sums; a null or a day that is not in the calendar counts too.
+    """
+    want = entities.agg(*hash_sums("id")).first()
+    no_null = F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in decl.required])) == 0
+    days = rows.groupBy("date_key").agg(*hash_sums(key), no_null.alias("is_filled")).join(dim_date.select(F.col("id").alias("date_key"), F.lit(True).alias("is_day")), "date_key", "left")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(want[c])) for c in ("n", "high", "low")])
+    return sorted(r.date_key or 0 for r in days.where(~(same & F.col("is_filled") & F.col("is_day").isNotNull())).select("date_key").collect())
+
+
 def integrity_report(tables: dict[str, DataFrame], decls: dict[str, Table]) -> DataFrame:
     """One report over many tables, parents taken from the same set."""
     return _union([table_checks(n, tables[n], decls[n], tables) for n in decls if n in tables])

@@ -55,3 +55,22 @@ def reclaimable_space(pairs: DataFrame, mediafiles: DataFrame, inventory: DataFr
     files = with_objects(mediafiles.join(members, "id"), inventory).withColumn("size", F.coalesce("size_bytes", F.lit(0)))
     sets = files.groupBy("user_id", "component").agg(F.count("*").alias("files"), (F.sum("size") - F.max("size")).alias("spare")).where("files > 1")
     return sets.groupBy("user_id").agg(F.count("*").alias("sets"), F.sum(F.col("files") - 1).alias("spare_files"), F.sum("spare").alias("spare_bytes"))
+
+
+def reconcile_objects(mediafiles: DataFrame, inventory: DataFrame) -> DataFrame:
+    """URLs that only the files have ('lost': there is no object) or only the inventory has ('stray').
+
+    Objects of trashed files should still exist. `files` counts the files with the URL,
+    `live_files` those not in the trash; size_bytes is null for lost objects.
+    """
+    files = mediafiles.groupBy("object_storage_url").agg(F.count("*").alias("files"), F.count_if(F.col("trashed_datetime").isNull()).alias("live_files"))
+    objects = inventory.select("object_storage_url", "size_bytes", F.lit(True).alias("is_stored"))
+    both = files.join(objects, "object_storage_url", "full_outer").where("files is null or is_stored is null")
+    zero = F.lit(0).cast("long")
+    return both.select(
+        "object_storage_url",
+        F.when(F.col("files").isNull(), "stray").otherwise("lost").alias("problem"),
+        F.coalesce("files", zero).alias("files"),
+        F.coalesce("live_files", zero).alias("live_files"),
+        "size_bytes",
+    )

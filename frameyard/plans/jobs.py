@@ -473,3 +473,13 @@ def storage_by_owner_job(spark: SparkSession, folder: str) -> DataFrame:
 def reclaimable_space_by_owner_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes each owner would free by keeping one copy of each set of duplicates."""
     return ST.reclaimable_space(*[read_table(spark, folder, n) for n in ("duplicates", "mediafiles", "object_inventory")])
+
+
+def uploads_by_preference_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly uploads by the preferences their owner had at that moment."""
+    return H.uploads_by_preference(read_table(spark, folder, "mediafiles"), read_table(spark, folder, "preference_log"))
+
+
+def object_store_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Files without an object, and objects without a file."""
+    return ST.reconcile_objects(read_table(spark, folder, "mediafiles"), read_table(spark, folder, "object_inventory"))

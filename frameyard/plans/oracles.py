@@ -488,6 +488,22 @@ sets AS (SELECT user_id, count(*) - 1 AS spare, sum(size) - max(size) AS bytes F
 SELECT user_id, count(*) AS sets, sum(spare)::BIGINT AS spare_files, sum(bytes)::BIGINT AS spare_bytes FROM sets GROUP BY user_id
 """
 
+UPLOADS_BY_PREFERENCE_SQL = """
+WITH saved AS (
+  SELECT user_id, changed_datetime AS since, arg_max(is_dark_theme, id) AS is_dark_theme, arg_max(is_ai_allowed, id) AS is_ai_allowed
+  FROM preference_log GROUP BY ALL)
+SELECT date_trunc('month', f.uploaded_datetime AT TIME ZONE 'UTC')::DATE AS month, is_dark_theme, is_ai_allowed,
+       count(*) AS files, count(DISTINCT f.user_id) AS users
+FROM mediafiles f ASOF LEFT JOIN saved s ON f.user_id = s.user_id AND f.uploaded_datetime >= s.since
+GROUP BY ALL"""
+
+LOST_AND_STRAY_OBJECTS_SQL = """
+SELECT object_storage_url, 'lost' AS problem, count(*) AS files, count(*) FILTER (trashed_datetime IS NULL) AS live_files, NULL::BIGINT AS size_bytes
+FROM mediafiles WHERE object_storage_url NOT IN (SELECT object_storage_url FROM object_inventory) GROUP BY ALL
+UNION ALL
+SELECT object_storage_url, 'stray', 0, 0, size_bytes
+FROM object_inventory WHERE object_storage_url NOT IN (SELECT object_storage_url FROM mediafiles)"""
+
 ORACLES = {
     "refresh_warehouse": FIRST_LOAD_ROW_COUNTS_SQL,
     "refresh_same_day_rerun": SAME_DAY_RERUN_SQL,
@@ -534,4 +550,6 @@ ORACLES = {
     "album_growth_daily": ALBUM_GROWTH_SQL,
     "storage_by_owner": STORAGE_BY_OWNER_SQL,
     "reclaimable_space_by_owner": RECLAIMABLE_SPACE_SQL,
+    "uploads_by_preference": UPLOADS_BY_PREFERENCE_SQL,
+    "object_store_reconciliation": LOST_AND_STRAY_OBJECTS_SQL,
 }

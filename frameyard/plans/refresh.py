@@ -29,8 +29,8 @@ from frameyard.functions.dates import as_date
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
 from frameyard.operators.keys import max_key
-from frameyard.operators.load import DayRange, load_counts, pending_days, upsert
-from frameyard.operators.quality import assert_clean, table_checks
+from frameyard.operators.load import DayRange, LoadError, load_counts, pending_days, upsert
+from frameyard.operators.quality import assert_clean, table_checks, uneven_days
 from frameyard.schemas import WAREHOUSE_TABLES
 from frameyard.session import staged
 from frameyard.sources.store import TableStore
@@ -80,6 +80,25 @@ STEP_SOURCES = {
 _PARENTS = {name: [fk.parent for fk in decl.foreign_keys] for name, decl in WAREHOUSE_TABLES.items()}
 
 
+# Dense snapshots: the column that names the entity, and the dimension that lists them.
+DENSE_KEYS = {"fact_album_stats": ("album_key", "dim_album"), "fact_mediafile_activity": ("user_key", "dim_user")}
+
+
+def assert_dense(name: str, rows: DataFrame, parents: dict[str, DataFrame]) -> None:
+    """Fail unless each day of a dense snapshot has one complete row per entity.
+
+    Only days whose sums differ are checked row by row, to name the broken rule.
+    """
+    decl, (key, dimension) = WAREHOUSE_TABLES[name], DENSE_KEYS[name]
+    entities = parents[dimension]
+    if "is_deleted" in entities.columns:
+        entities = entities.where(~F.col("is_deleted"))
+    if wrong := uneven_days(rows, decl, key, entities, parents["dim_date"]):
+        some = rows.where(F.col("date_key").isNull() | F.col("date_key").isin(wrong[:100]))
+        assert_clean(table_checks(name, some, decl, parents), f"daily snapshot {name}")
+        raise LoadError(f"daily snapshot {name} lacks rows on {len(wrong)} days, the first with key {wrong[0]}")
+
+
 @dataclass
 class RefreshOptions:
     run_date: dt.date
@@ -136,7 +155,10 @@ class Refresh:
         # A fact's grain includes its day, so only the newly written days can break a rule.
         pending = tx.read_new(name) if decl.partition_by else tx.read(name)
         parents = {p: (tx.read(p) if p in tx.catalog else self.read(p)) for p in _PARENTS[name]}
-        assert_clean(table_checks(name, pending, decl, parents), f"refresh step {name}")
+        if name in DENSE_KEYS:
+            assert_dense(name, pending, parents)
+        else:
+            assert_clean(table_checks(name, pending, decl, parents), f"refresh step {name}")
 
     def _counts(self, tx, name: str) -> dict[str, int]:
         decl = WAREHOUSE_TABLES[name]

@@ -1,9 +1,11 @@
 """A refresh publishes no fact that breaks a rule."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from frameyard.operators.load import LoadError
-from frameyard.plans.refresh import Refresh, RefreshOptions
+from frameyard.operators.quality import hash_sums
+from frameyard.plans.refresh import Refresh, RefreshOptions, assert_dense
 
 SCHEMA = "date_key long, bridge_tag_key long, event_type string, event_count long"
 
@@ -22,3 +24,39 @@ def test_a_broken_fact_is_not_published(spark, store, rows, rule):
     with pytest.raises(LoadError, match=rule):
         run._publish([("days", "fact_tagging_activity", spark.createDataFrame(rows, SCHEMA), [(1, 1)])])
     assert store.version() == before
+
+
+@pytest.fixture(scope="module")
+def snapshot(spark):
+    """Three albums, one of them deleted, on two days."""
+    rows = [(a, d, 1, 0, 0) for a in (5, 6) for d in (1, 2)]
+    albums = spark.createDataFrame([(5, False), (6, False), (7, True)], "id long, is_deleted boolean")
+    return rows, {"dim_album": albums, "dim_date": spark.createDataFrame([(1,), (2,), (3,)], "id long")}
+
+
+@pytest.mark.parametrize(
+    "change, rule",
+    [
+        (lambda r: r, None),
+        (lambda r: r + [r[0]], "unique"),
+        (lambda r: r[1:] + [(8, 1, 1, 0, 0)], "foreign_key"),
+        (lambda r: r[1:] + [(5, 1, None, 0, 0)], "not_null"),
+        (lambda r: r[1:], "lacks rows"),
+        (lambda r: r + [(5, 9, 1, 0, 0), (6, 9, 1, 0, 0)], "foreign_key"),
+        (lambda r: r[1:] + [r[2]], "unique"),
+    ],
+    ids=["right", "repeated", "orphan", "null", "missing", "unknown day", "repeated for missing"],
+)
+def test_a_dense_day_has_each_entity_once(spark, snapshot, change, rule):
+    rows, parents = snapshot
+    fact = spark.createDataFrame(change(rows), "album_key long, date_key long, mediafile_count long, favorites_count long, trashed_count long")
+    if rule is None:
+        return assert_dense("fact_album_stats", fact, parents)
+    with pytest.raises(LoadError, match=rule):
+        assert_dense("fact_album_stats", fact, parents)
+
+
+def test_sums_per_day_are_taken_before_the_shuffle(spark):
+    plan = spark.range(100).withColumn("day", F.col("id") % 3).groupBy("day").agg(*hash_sums("id"))._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(day")
+    assert plan.count("Exchange") == 1 and "partial_sum" in plan[exchange:]

@@ -45,6 +45,8 @@ FAST = [
     "album_growth_daily",
     "storage_by_owner",
     "reclaimable_space_by_owner",
+    "uploads_by_preference",
+    "object_store_reconciliation",
 ]
 
 

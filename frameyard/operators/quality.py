@@ -115,6 +115,18 @@ def hash_sums(*columns: str) -> list[Column]:
     return [F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(h, 32)).alias("high"), F.sum(h.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low")]
 
 
+def differing_groups(a: DataFrame, b: DataFrame, columns: list[str], group: str) -> list[int]:
+    """Values of the expression `group` for which `a` and `b` do not hold the same rows, told by sums of hashes.
+
+    A task shuffles one row per value, whatever the number of rows. All differing values
+    come to the driver, so `group` must have a bounded number of them.
+    """
+    sums = [f.withColumn("group", F.expr(group)).groupBy("group").agg(*hash_sums(*columns)) for f in (a, b)]
+    same = reduce(lambda x, y: x & y, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("n", "high", "low")])
+    both = sums[0].alias("a").join(sums[1].alias("b"), F.col("a.group") == F.col("b.group"), "full_outer")
+    return sorted(r[0] for r in both.where(~same).select(F.coalesce("a.group", "b.group")).collect())
+
+
 def uneven_days(rows: DataFrame, decl: Table, key: str, entities: DataFrame, dim_date: DataFrame) -> list[int]:
     """Date keys of a dense snapshot that do not have exactly one complete row for each of `entities` (column id).
 

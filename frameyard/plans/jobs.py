@@ -25,6 +25,7 @@ from frameyard.operators import storage as ST
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import stamp_date_key
 from frameyard.plans import ingest as P1
+from frameyard.plans.repair import backfill_user_activity
 from frameyard.plans.refresh import DEFAULT_ORIGIN, STEPS, Refresh, RefreshOptions, refresh_warehouse, row_counts
 from frameyard.functions.parsing import typed_bool_or_fail
 from frameyard.schemas import ALL_TABLES, FEEDS, SOURCE_TABLES, WAREHOUSE_TABLES
@@ -483,3 +484,13 @@ def uploads_by_preference_job(spark: SparkSession, folder: str) -> DataFrame:
 def object_store_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Files without an object, and objects without a file."""
     return ST.reconcile_objects(read_table(spark, folder, "mediafiles"), read_table(spark, folder, "object_inventory"))
+
+
+def backfill_late_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the user activity snapshot after a feed brought files of days already stored; corrections per user."""
+    src_store, wh = source_store(spark, folder), new_store(spark)
+    steps = ("dim_user", "dim_date", "fact_mediafile_activity")
+    refresh_warehouse(wh, {n: src_store.read(n) for n in SOURCE_TABLES}, RUN_DATE, steps=steps)
+    P1.ingest_feeds(src_store, feeds(spark, folder), FEED_RUN_TS)
+    refresh_warehouse(wh, {n: src_store.read(n) for n in SOURCE_TABLES}, dt.date(2026, 12, 31), steps=steps)
+    return backfill_user_activity(wh, src_store.read("mediafiles"))

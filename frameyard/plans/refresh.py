@@ -32,7 +32,8 @@ from frameyard.operators.keys import max_key
 from frameyard.operators.load import DayRange, LoadError, load_counts, pending_days, upsert
 from frameyard.operators.quality import assert_clean, table_checks, uneven_days
 from frameyard.schemas import WAREHOUSE_TABLES
-from frameyard.session import staged
+from frameyard.session import staged, temporary_tables
+from frameyard.sources.remote import copy_tables
 from frameyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -287,7 +288,20 @@ def snapshot_sources(spark: SparkSession, sources: dict[str, DataFrame], steps=S
 def refresh_warehouse(store: TableStore, sources: dict[str, DataFrame], run_date, origin=DEFAULT_ORIGIN, **kw) -> RefreshOptions:
     """Run every refresh step for `run_date` against `store`; returns the run's options with its log."""
     opt = RefreshOptions(as_date(run_date), as_date(origin), **kw)
-    Refresh(store, snapshot_sources(store.spark, sources, opt.steps), opt).run()
+    with temporary_tables(store.spark):
+        Refresh(store, snapshot_sources(store.spark, sources, opt.steps), opt).run()
+    return opt
+
+
+def refresh_from_database(store: TableStore, url: str, run_date, origin=DEFAULT_ORIGIN, properties: dict | None = None, **kw) -> RefreshOptions:
+    """Refresh from an operational database that goes on changing: all tables show the moment the run began.
+
+    What the refresh uses of the source tables is copied before the first write,
+    while their rows are locked against changes. A database that doesn't answer fails the run, and nothing is written.
+    """
+    opt = RefreshOptions(as_date(run_date), as_date(origin), **kw)
+    with temporary_tables(store.spark):
+        Refresh(store, copy_tables(store.spark, url, SOURCE_COLUMNS, "live", properties), opt).run()
     return opt
 
 

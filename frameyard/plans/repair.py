@@ -1,4 +1,4 @@
-"""Repairs of a warehouse whose source has changed behind the loads' bookmarks."""
+"""Finding and repairing what the loads' bookmarks miss when the source changes behind them."""
 
 from __future__ import annotations
 
@@ -10,28 +10,17 @@ from pyspark.sql import functions as F
 
 from frameyard.operators import facts as FX
 from frameyard.operators.load import DayRange
-from frameyard.operators.quality import hash_sums
+from frameyard.operators.quality import differing_groups
 from frameyard.plans.refresh import assert_dense
 from frameyard.session import staged
 from frameyard.sources.store import TableStore, key_ranges
 
 ACTIVITY = "fact_mediafile_activity"
+GRAIN = ["date_key", "user_key"]
 MEASURES = ["num_files_uploaded_today", "total_files", "total_trashed_files"]
 CORRECTIONS = "user_key long, first_date date, rows_changed long, rows_added long"
 
 
-def differing(stored: DataFrame, fresh: DataFrame, group: str) -> list[int]:
-    """Values of `group` whose rows are not the same in both, told by sums of hashes.
-
-    A task shuffles one row per value, whatever the number of rows.
-    """
-    columns = ["date_key", "user_key", *MEASURES]
-    sums = [f.withColumn("group", F.expr(group)).groupBy("group").agg(*hash_sums(*columns)) for f in (stored, fresh)]
-    same = reduce(lambda a, b: a & b, [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in ("n", "high", "low")])
-    both = sums[0].alias("a").join(sums[1].alias("b"), F.col("a.group") == F.col("b.group"), "full_outer")
-    return sorted(r[0] for r in both.where(~same).select(F.coalesce("a.group", "b.group")).collect())
-
-
 def backfill_user_activity(store: TableStore, mediafiles: DataFrame, user_groups: int = 4096) -> DataFrame:
     """Correct the stored days of the user activity snapshot that `mediafiles` no longer gives.
 
@@ -56,18 +45,17 @@ def backfill_user_activity(store: TableStore, mediafiles: DataFrame, user_groups
     def fresh(users: DataFrame) -> DataFrame:
         return FX.user_daily_activity(users, mediafiles, DayRange(first, last), day0, key0, present)
 
-    wrong = key_ranges(differing(stored, fresh(dim_user), "date_key"))
+    wrong = key_ranges(differing_groups(stored, fresh(dim_user), GRAIN + MEASURES, "date_key"))
     if not wrong:
         return nothing
     on_wrong_days = reduce(lambda a, b: a | b, [F.col("date_key").between(lo, hi) for lo, hi in wrong])
     group = f"pmod(xxhash64(user_key), {user_groups})"
-    groups = differing(stored.where(on_wrong_days), fresh(dim_user).where(on_wrong_days), group)
+    groups = differing_groups(stored.where(on_wrong_days), fresh(dim_user).where(on_wrong_days), GRAIN + MEASURES, group)
     changed = F.expr(group).isin(groups)
 
-    grain = ["date_key", "user_key"]
-    before = stored.where(on_wrong_days & changed).select(*grain, F.struct(*MEASURES).alias("before"))
+    before = stored.where(on_wrong_days & changed).select(*GRAIN, F.struct(*MEASURES).alias("before"))
     after = fresh(dim_user.where(F.expr(group.replace("user_key", "id")).isin(groups))).where(on_wrong_days)
-    rows = after.select(*grain, F.struct(*MEASURES).alias("after")).join(before, grain, "left").where(~F.col("after").eqNullSafe(F.col("before")))
+    rows = after.select(*GRAIN, F.struct(*MEASURES).alias("after")).join(before, GRAIN, "left").where(~F.col("after").eqNullSafe(F.col("before")))
     added = F.col("before").isNull()
     report = rows.groupBy("user_key").agg(F.min("date_key").alias("first"), F.count_if(~added).alias("rows_changed"), F.count_if(added).alias("rows_added"))
     first_date = F.date_add(F.lit(day0), (F.col("first") - key0).cast("int")).alias("first_date")
@@ -77,3 +65,55 @@ def backfill_user_activity(store: TableStore, mediafiles: DataFrame, user_groups
         tx.replace_days(ACTIVITY, fresh(dim_user), [tuple(r) for r in wrong], placed=True)
         assert_dense(ACTIVITY, tx.read_new(ACTIVITY), {"dim_user": dim_user, "dim_date": dim_date})
     return report
+
+
+# Dimensions that follow a source table: the table, the column with its id, and the columns copied from it.
+FOLLOWED = {
+    "dim_user": ("users", "user_id", ["email", "display_name"]),
+    "dim_mediafile": ("mediafiles", "mediafile_id", ["uploaded_datetime"]),
+    "dim_album": ("albums", "album_id", ["name"]),
+    "dim_tag": ("tags", "tag_id", ["name"]),
+}
+
+
+def source_drift(dimensions: dict[str, DataFrame], sources: dict[str, DataFrame], ranges: int = 4096) -> DataFrame:
+    """Rows in which dimensions differ from the source: (table_name, source_id, problem).
+
+    'missing': only the source has the id, and its owner is a stored user; 'outdated': a copied
+    value differs; 'lingering': only the dimension has it, not flagged as deleted.
+
+    Ids are cut into `ranges` equal ranges, whose hash sums are compared first. Only ranges
+    that differ are read again and joined.
+    """
+    return reduce(DataFrame.unionByName, [_drift_of(name, dimensions[name], sources, ranges) for name in FOLLOWED])
+
+
+def _drift_of(name: str, dimension: DataFrame, sources: dict[str, DataFrame], ranges: int) -> DataFrame:
+    table, id_column, copied = FOLLOWED[name]
+    is_deleted = F.col("is_deleted") if "is_deleted" in dimension.columns else F.lit(False)
+    stored = dimension.select(F.col(id_column).alias("id"), *copied, is_deleted.alias("is_deleted"))
+    source = sources[table]
+    if name in ("dim_album", "dim_tag"):
+        users = sources["users"].select(F.col("id").alias("user_id"), F.lit(True).alias("has_owner"))
+        source = source.select("id", "user_id", *copied).join(users, "user_id", "left").withColumn("has_owner", F.coalesce("has_owner", F.lit(False)))
+    else:
+        source = source.withColumn("has_owner", F.lit(True))
+    source = source.select("id", *copied, "has_owner")
+
+    last = max(df.agg(F.max("id")).first()[0] or 0 for df in (stored, source))
+    width = last // ranges + 1
+    # A row without an owner should not be loaded, and one flagged as deleted should be gone.
+    groups = set(differing_groups(stored.where("not is_deleted"), source.where("has_owner"), ["id", *copied], f"id div {width}"))
+    back = stored.where("is_deleted").join(source.where("not has_owner"), "id", "left_semi")
+    groups |= {r[0] for r in back.select(F.expr(f"id div {width}")).distinct().collect()}
+    inside = reduce(lambda a, b: a | b, [F.col("id").between(lo * width, (hi + 1) * width - 1) for lo, hi in key_ranges(groups)], F.lit(False))
+
+    a = stored.where(inside).select("id", F.struct(*copied).alias("stored"), "is_deleted")
+    b = source.where(inside).select("id", F.struct(*copied).alias("current"), "has_owner")
+    problem = (
+        F.when(F.col("is_deleted").isNull(), F.when(F.col("has_owner"), "missing"))
+        .when(F.col("has_owner").isNull(), F.when(~F.col("is_deleted"), "lingering"))
+        .when(~F.col("stored").eqNullSafe(F.col("current")), "outdated")
+    )
+    found = a.join(b, "id", "full_outer").select(F.lit(name).alias("table_name"), F.col("id").alias("source_id"), problem.alias("problem"))
+    return found.where("problem is not null")

@@ -383,3 +383,17 @@ OBSERVED_TABLES: dict[str, Table] = {
         Table("preference_log", (_c("id", LONG), _c("user_id", LONG), _c("is_dark_theme", BOOL), _c("is_ai_allowed", BOOL), _c("changed_datetime", TS)), unique=(("id",),)),
     )
 }
+
+# Columns that hold the id of another table's row without a declared foreign key, and that table.
+UNDECLARED_REFERENCES: dict[str, dict[str, str]] = {
+    "albums": {"user_id": "users"},
+    "tags": {"user_id": "users"},
+    "album_link_log": {"mediafile_id": "mediafiles", "album_id": "albums"},
+    "preference_log": {"user_id": "users"},
+    "dim_user": {"user_id": "users"},
+    "dim_mediafile": {"mediafile_id": "mediafiles"},
+    "dim_album": {"album_id": "albums"},
+    "dim_tag": {"tag_id": "tags"},
+    "dim_user_preferences": {"user_preferences_id": "user_preferences"},
+    "bridge_tags_mediafiles": {"mediafiles_tags_id": "mediafiles_tags"},
+}

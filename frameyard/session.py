@@ -10,16 +10,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_CONF = {
-    # Runtime re-planning: coalesce small shuffles, split skewed join partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
+# Folders that `staged` wrote in this process, in the order they were made.
+_staged: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,13 +45,44 @@ def new_location(spark: SparkSession, label: str) -> str:
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet under the shared folder and read it back.
 
-    As `materialize`, for wide or large results: readers get only the columns they use.
+    Later steps read the written table, so nothing before it runs twice, a lost
+    executor costs no more than the tasks it was running, and readers get only the
+    columns they use.
     """
     path = new_location(df.sparkSession, label)
     df.write.parquet(path)
+    _staged.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this process."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that `staged` writes within the block once it ends.
+
+    Yields a function like `staged` for results that are still read afterwards.
+    """
+    first, kept = len(_staged), []
+
+    def lasting(df: DataFrame, label: str) -> DataFrame:
+        out = staged(df, label)
+        kept.append(_staged[-1])
+        return out
+
+    try:
+        yield lasting
+    finally:
+        for path in _staged[first:]:
+            if path not in kept:
+                delete_folder(spark, path)
+        _staged[first:] = kept
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage with a reliable checkpoint.
 

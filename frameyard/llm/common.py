@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: staged tables, sorted lookups and text blocks."""
+"""Helpers shared by the corpus operators: sorted lookups and text blocks."""
 
 from __future__ import annotations
 
@@ -6,26 +6,13 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from frameyard.session import new_location
-
 #: Words are maximal runs of characters other than space and the control characters from tab to return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write `df` as Parquet under the session's shared folder and read it back.
-
-    Later steps read the written table, so nothing before it runs twice and a
-    lost executor costs no more than the tasks it was running.
-    """
-    path = new_location(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def search_sorted(bounds: Sequence[int | float], value: Column) -> Column:
     """How many of the ascending `bounds` are at or below `value`, by binary search."""
     if not bounds:

@@ -8,6 +8,7 @@ frequent ones, its prefix is extended and pairs of tokens are indexed instead.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,22 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameyard.llm.common import mix, staged, text_blocks
+from frameyard.llm.common import mix, text_blocks
 from frameyard.llm.components import components
 from frameyard.llm.shingles import runs, shingle_sets, word_hashes
+from frameyard.session import staged, temporary_tables
 
 #: Words are counted in this many slots; words that share a slot only look more frequent than they are.
 SLOTS = 1 << 24
-#: A shingle is frequent if each of its words occurs 2**FREQUENT times or more, so fewer documents than that share a rare one.
-FREQUENT = 6
+#: A shingle is frequent if each of its words makes up at least one in COMMON of the corpus, whatever the size of that.
+COMMON = 1 << 12
 #: Sets are compared by sketches of this many bits before they are compared in full.
 BITS = 1024
 #: Members of a bucket are compared in blocks of this many.
 BLOCK = 4096
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """For each slot, the rounded-up logarithm of how often its words occur in the corpus; 0 for once."""
+def word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """For each slot, the rounded-up logarithm of how often its words occur in the corpus, 0 for once; and from which value on words are common."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,11 +40,22 @@ def word_counts(docs: DataFrame) -> np.ndarray:
             found, times = np.unique(np.concatenate(slots or [np.zeros(0, np.int32)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["slot", "times"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes, total = {}, 0
+        for batch in batches:
+            slots, times = (c.to_numpy() for c in batch.columns)
+            total += int(times.sum())
+            for block in np.unique(slots >> 16):
+                own = slots >> 16 == block
+                sizes.setdefault(int(block), np.zeros(1 << 16, np.uint8))[slots[own] & 0xFFFF] = np.ceil(np.log2(times[own]))
+        yield pa.RecordBatch.from_pylist([{"block": k, "total": total if i == 0 else 0, "sizes": zlib.compress(v.tobytes(), 1)} for i, (k, v) in enumerate(sizes.items())], pa.schema({"block": pa.int32(), "total": pa.int64(), "sizes": pa.binary()}))
+
     counted = docs.select("text").mapInArrow(count, "slot int, times long").groupBy("slot").agg(F.sum("times").alias("times"))
-    table = counted.select("slot", F.ceil(F.log2("times")).cast("byte").alias("size")).toArrow()
-    sizes = np.zeros(SLOTS, np.uint8)
-    sizes[table["slot"].to_numpy()] = table["size"].to_numpy()
-    return sizes
+    packed = counted.repartition(F.shiftright("slot", 16)).mapInArrow(pack, "block int, total long, sizes binary").collect()
+    sizes = np.zeros((SLOTS >> 16, 1 << 16), np.uint8)
+    for r in packed:
+        sizes[r.block] = np.frombuffer(zlib.decompress(r.sizes), np.uint8)
+    return sizes.ravel(), max(6, math.ceil(math.log2(max(1, sum(r.total for r in packed)) / COMMON)))
 
 
 def needed(n: int, percent: int) -> int:
@@ -82,7 +95,7 @@ def lowest_linked(percent: int) -> int:
     return -(-percent // (100 - percent)) if percent < 100 else 1 << 62
 
 
-def signature(words: np.ndarray, width: int, sizes: np.ndarray, percent: int) -> tuple[int, int | None, np.ndarray, bytes]:
+def signature(words: np.ndarray, width: int, sizes: np.ndarray, frequent: int, percent: int) -> tuple[int, int | None, np.ndarray, bytes]:
     """Number of shingles, hash of the set, index keys and sketch of one text's words.
 
     A bit of the sketch tells whether an odd number of tokens falls on it, so two
@@ -100,7 +113,7 @@ def signature(words: np.ndarray, width: int, sizes: np.ndarray, percent: int) ->
     if n < lowest_linked(percent):
         return n, whole, tokens[:0], sketch
     missing = n - needed(n, percent) + 1
-    rare = int(np.searchsorted(tokens, np.uint64(FREQUENT << 58)))
+    rare = int(np.searchsorted(tokens, np.uint64(frequent << 58)))
     keys = tokens[: min(rare, missing)]
     keys = keys[np.searchsorted(keys, np.uint64(1 << 58)) :]  # a word that occurs once is in no other text
     if rare < missing:
@@ -108,15 +121,15 @@ def signature(words: np.ndarray, width: int, sizes: np.ndarray, percent: int) ->
     return n, whole, keys, sketch
 
 
-def marked(docs: DataFrame, sizes: np.ndarray, width: int, percent: int) -> DataFrame:
+def marked(docs: DataFrame, counts: tuple[np.ndarray, int], width: int, percent: int) -> DataFrame:
     """row_key, doc_id, n_shingles, node (hash of the set), keys and sketch of every document."""
-    shared = docs.sparkSession.sparkContext.broadcast(sizes)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 words, edges = word_hashes(data, offsets)
-                counts, nodes, keys, sketches = zip(*(signature(words[a:b], width, shared.value, percent) for a, b in zip(edges, edges[1:])))
+                counts, nodes, keys, sketches = zip(*(signature(words[a:b], width, *shared.value, percent) for a, b in zip(edges, edges[1:])))
                 ends = np.cumsum([0, *map(len, keys)])
                 listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), listed, pa.array(sketches, pa.binary())], ["doc", "n_shingles", "node", "keys", "sketch"])
@@ -212,31 +225,33 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     rest is exact in two rounds: the first joins each node to one likely partner
     per bucket, the second tries every pair left between different groups.
     """
-    marks = marked(docs, word_counts(docs), width, percent)
-    nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
-    keys = staged(nodes.select("node", F.explode("keys").alias("key")), "node-keys")
-    buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub")).where("members > 1")
-    shared = staged(keys.join(buckets, "key"), "shared-keys")
-    involved = shared.select("node").distinct()
-    about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "shared-nodes")
-    texts = staged(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(about.select("row_key", "node"), "row_key").select("node", "text"), "shared-texts")
-
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    first = shared.withColumn("block", F.explode(F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
-    first = first.join(about, "node").withColumn("root", F.col("node"))
-    links = staged(verified(candidates(first, percent, every=False), texts, width, percent), "links")
-    roots = staged(components(links), "roots")
-
-    rooted = shared.join(about, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    # Blocks meet in pairs: the pair of blocks i <= j has the number i * blocks + j.
-    other = F.sequence(F.lit(0), blocks - 1)
-    meeting = F.explode(F.transform(other, lambda j: F.least(own, j) * blocks + F.greatest(own, j)))
-    left = candidates(rooted.join(split, "key").withColumn("block", meeting), percent, every=True).join(links, ["a", "b"], "left_anti")
-    more = staged(verified(left, texts, width, percent), "links")
-    roots = components(links.unionAll(more)) if more.take(1) else roots
-
-    grouped = marks.select("row_key", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "root", "left").select("row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("root").alias("group_key"))
+    with temporary_tables(docs.sparkSession) as lasting:
+        marks = marked(docs, word_counts(docs), width, percent)
+        nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
+        keys = staged(nodes.select("node", F.explode("keys").alias("key")), "node-keys")
+        buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub")).where("members > 1")
+        shared = staged(keys.join(buckets, "key"), "shared-keys")
+        involved = shared.select("node").distinct()
+        about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "shared-nodes")
+        texts = staged(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(about.select("row_key", "node"), "row_key").select("node", "text"), "shared-texts")
+
+        blocks = F.ceil(F.col("members") / BLOCK)
+        own = F.pmod(F.xxhash64("node"), blocks)
+        first = shared.withColumn("block", F.explode(F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
+        first = first.join(about, "node").withColumn("root", F.col("node"))
+        links = staged(verified(candidates(first, percent, every=False), texts, width, percent), "links")
+        roots = staged(components(links), "roots")
+
+        rooted = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = rooted.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
+        # Blocks meet in pairs: the pair of blocks i <= j has the number i * blocks + j.
+        other = F.sequence(F.lit(0), blocks - 1)
+        meeting = F.explode(F.transform(other, lambda j: F.least(own, j) * blocks + F.greatest(own, j)))
+        left = candidates(rooted.join(split, "key").join(about, "node").withColumn("block", meeting), percent, every=True).join(links, ["a", "b"], "left_anti")
+        more = staged(verified(left, texts, width, percent), "links")
+        roots = components(links.unionAll(more)) if more.take(1) else roots
+
+        grouped = marks.select("row_key", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        names = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+        named = grouped.join(names, "root", "left").select("row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.col("root").alias("group_key"))
+        return lasting(named, "similarity-groups")

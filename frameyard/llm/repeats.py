@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frameyard.llm.common import RollingHash, mix, staged, text_blocks
+from frameyard.llm.common import RollingHash, mix, text_blocks
+from frameyard.session import staged
 
 #: Length of an anchor in bytes.
 ANCHOR = 32

@@ -21,9 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from frameyard.llm.common import staged
 from frameyard.llm.encoding import load, whole_tokens, word_table
-from frameyard.session import new_location
+from frameyard.session import new_location, staged
 
 NULL_ID = np.iinfo(np.int64).min
 

@@ -309,3 +309,14 @@ def test_empty_corpus_jobs(spark, docs, tmp_path):
 def test_kept_text_digest_is_that_of_the_rest(spark, folder):
     got = jobs.repeated_passages(spark, folder).where("n_bytes = 0").collect()
     assert {r.kept_sha256 for r in got} == {hashlib.sha256(b"").hexdigest()}
+
+
+def test_keys_of_a_text_do_not_grow_with_the_corpus(spark):
+    rng = random.Random(9)
+    words = [_sentence(rng, "xa", 1) for _ in range(400)]
+    texts = [(i, " ".join(rng.choices(words, k=120))) for i in range(2400)]
+    per_text = []
+    for n in (300, 2400):
+        part = spark.createDataFrame(texts[:n], "doc_id long, text string")
+        per_text.append(jaccard.marked(part, jaccard.word_counts(part), 3, 90).where("doc_id < 300").agg(F.avg(F.size("keys"))).first()[0])
+    assert 0 < per_text[1] <= 1.1 * per_text[0]

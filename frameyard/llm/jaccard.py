@@ -29,6 +29,8 @@ COMMON = 1 << 12
 BITS = 1024
 #: Members of a bucket are compared in blocks of this many.
 BLOCK = 4096
+#: Up to this many pairs of integers are sent to all executors.
+SENT = 1 << 21
 
 
 def word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -180,8 +182,16 @@ def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
     return staged(pairs, "similar-pairs")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose sets are similar. `texts` has node and text, once or more for each node.
+def texts_of(pairs: DataFrame, docs: DataFrame, about: DataFrame) -> DataFrame:
+    """node and text of the nodes in `pairs`. Texts that are in no pair are not shuffled, unless very many are in one."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = staged(about.select("node", "row_key").join(nodes, "node", "left_semi"), "paired-nodes")
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    return keyed.join(F.broadcast(wanted) if wanted.count() <= SENT else wanted, "row_key").select("node", "text")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, about: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar. `about` names the row_key of one text for each node.
 
     The text of `a` goes before those of its partners, so a task holds one set at a time.
     """
@@ -204,7 +214,7 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
     part = F.pmod(F.xxhash64("b"), F.lit(64))  # a node with very many partners is compared in several tasks
     dealt = pairs.withColumn("part", part)
     wanted = dealt.select("a", "part", F.col("b").alias("node")).unionAll(dealt.select("a", "part", F.col("a").alias("node")).distinct())
-    met = wanted.join(texts, "node").select("a", "part", "node", "text", (F.col("a") != F.col("node")).alias("is_partner"))
+    met = wanted.join(texts_of(pairs, docs, about), "node").select("a", "part", "node", "text", (F.col("a") != F.col("node")).alias("is_partner"))
     met = met.repartition("a", "part").sortWithinPartitions("a", "part", "is_partner").select("a", "part", "node", "text")
     return met.mapInArrow(compare, "a long, b long").distinct()
 
@@ -227,19 +237,20 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     """
     with temporary_tables(docs.sparkSession) as lasting:
         marks = marked(docs, word_counts(docs), width, percent)
-        nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"))
-        keys = staged(nodes.select("node", F.explode("keys").alias("key")), "node-keys")
-        buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub")).where("members > 1")
-        shared = staged(keys.join(buckets, "key"), "shared-keys")
+        nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"), F.first("n_shingles").alias("n"))
+        keys = staged(nodes.select("node", "n", F.explode("keys").alias("key")), "node-keys")
+        buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub"), F.min("n").alias("least"), F.max("n").alias("most"))
+        # Most buckets are two texts that share a shingle by chance; few of these are of similar size.
+        buckets = buckets.where((F.col("members") > 2) | (F.col("members") == 2) & (100 * F.col("least") >= percent * F.col("most"))).drop("least", "most")
+        shared = staged(keys.drop("n").join(buckets, "key"), "shared-keys")
         involved = shared.select("node").distinct()
         about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "shared-nodes")
-        texts = staged(docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(about.select("row_key", "node"), "row_key").select("node", "text"), "shared-texts")
 
         blocks = F.ceil(F.col("members") / BLOCK)
         own = F.pmod(F.xxhash64("node"), blocks)
         first = shared.withColumn("block", F.explode(F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
         first = first.join(about, "node").withColumn("root", F.col("node"))
-        links = staged(verified(candidates(first, percent, every=False), texts, width, percent), "links")
+        links = staged(verified(candidates(first, percent, every=False), docs, about, width, percent), "links")
         roots = staged(components(links), "roots")
 
         rooted = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -248,7 +259,7 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         other = F.sequence(F.lit(0), blocks - 1)
         meeting = F.explode(F.transform(other, lambda j: F.least(own, j) * blocks + F.greatest(own, j)))
         left = candidates(rooted.join(split, "key").join(about, "node").withColumn("block", meeting), percent, every=True).join(links, ["a", "b"], "left_anti")
-        more = staged(verified(left, texts, width, percent), "links")
+        more = staged(verified(staged(left, "similar-pairs"), docs, about, width, percent), "links")
         roots = components(links.unionAll(more)) if more.take(1) else roots
 
         grouped = marks.select("row_key", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -16,6 +16,8 @@ from frameyard.session import staged
 
 #: Words of a template window, and how many of them must be words rather than placeholders. A window with fewer is matched word by word.
 WINDOW, LITERALS = 8, 4
+#: Capitalised words are names if they are at most this share of the words inside the text's sentences.
+MAX_CAPITALS = 0.2
 #: Up to so many benchmark windows are sent to the executors, 8 bytes each, to leave out windows that match none.
 FILTERED = 4_000_000
 #: Distinct words remembered by one Python worker.
@@ -79,8 +81,8 @@ def value(word: str) -> str:
 def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of each text, their literal and template codes in a row, which of them may be names as well, and where each text begins.
 
-    A capitalised word that does not open a sentence is a name. One that does
-    may be either, and has the code of a plain word.
+    A capitalised word that does not open a sentence is a name, unless the text has many. One
+    that opens a sentence may be either, and has the code of a plain word.
     """
     words = [t.split() if t else [] for t in texts]
     starts = np.cumsum([0, *map(len, words)])
@@ -89,16 +91,20 @@ def template(texts: list[str | None]) -> tuple[list[list[str]], np.ndarray, np.n
     opens[1:] = codes & ENDS > 0
     opens[starts] = True
     opens, kinds, literal = opens[:-1], codes & KINDS, codes & ~np.int64(MARKS)
-    named = np.where((codes & CAPITAL > 0) & ~opens, NAME, literal)
-    return words, literal, np.where(kinds > 0, kinds, named), (codes & NAME > 0) & opens, starts
+    # Where capitals are common inside sentences, as those of German nouns or of titles, they do not tell names.
+    capital = codes & CAPITAL > 0
+    inside = lambda flags: np.diff(np.append(0, np.cumsum(flags & ~opens))[starts])
+    tells = np.repeat(inside(capital) <= MAX_CAPITALS * inside(np.ones(len(codes), bool)), np.diff(starts))
+    named = np.where(capital & ~opens & tells, NAME, literal)
+    return words, literal, np.where(kinds > 0, kinds, named), (codes & NAME > 0) & opens & tells, starts
 
 
 def windows(texts: list[str | None], wanted: tuple[set[tuple[int, bool]], np.ndarray | None] | None = None) -> Iterator[tuple]:
     """Row, position, hash, length, whether it is literal, placeholder values and doubts of each window.
 
     A window with words that may be names comes twice: with these as plain words, and as
-    names. The doubts tell which placeholders are such words. A window with too few plain
-    words is literal: it has no placeholders. A text shorter than a window has one window,
+    names. The doubts tell which placeholders are such words. Each window comes word by word as
+    well; this literal one has no placeholders, so copies are found whatever counts as a name. A text shorter than a window has one window,
     the whole text.
 
     With `wanted`, the texts are searched: it holds the lengths and kinds of the windows to
@@ -126,8 +132,6 @@ def windows(texts: list[str | None], wanted: tuple[set[tuple[int, bool]], np.nda
                 good &= sizes[row] == length
             if not exact:
                 good &= length - within(slots, length) >= LITERALS
-            elif not wanted:
-                good &= length - within(plain & MARKS > 0, length) < LITERALS
             if names is maybe:
                 good &= within(maybe, length) > 0
             if keep is not None:
@@ -162,7 +166,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     template words are joined by hash. An alignment counts if its placeholders are
     filled consistently: each value of the item always stands for one value of the
     document; two values may become the same. A capitalised word that opens a sentence is
-    matched both as a plain word and as a name. A document holds an item if at least
+    matched both as a plain word and as a name. In texts with many capitals inside
+    sentences, as in German, they are plain words. Number words, units and openers are
+    known in English only. All windows are matched word by word as well. A document holds an item if at least
     `min_share` of the item's windows are found. Windows with fewer than four plain
     words, as in titles and rows of numbers, are found only word by word; an item
     is also held if `min_share` of its other windows are found. An item shorter than
@@ -193,7 +199,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_share: float
     several = F.filter(F.array_distinct("all.item"), lambda v: F.size(F.filter("all", lambda p: p["item"] == v)) > 1)
     agreed = F.filter("windows", lambda w: ~F.exists(w["pairs"], lambda p: p["doubtful"] & F.array_contains("several", p["values"]["item"])))
     places = aligned.where(consistent).withColumn("several", several).select("doc", "item_id", F.explode(agreed).alias("window")).select("doc", "item_id", "window.item_at", "window.literal").distinct()
-    # A position has either template windows or a literal one.
+    # A position counts once, whether its template window, its literal one or both are found.
     tally = lambda own, all_: (F.count_distinct("item_at").alias(all_), F.count_distinct(F.when(~F.col("literal"), F.col("item_at"))).alias(own))
     covered = places.groupBy("doc", "item_id").agg(*tally("template_found", "all_found"))
     totals = items.groupBy("item_id").agg(*tally("templates", "all"))

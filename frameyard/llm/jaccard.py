@@ -27,6 +27,8 @@ SLOTS = 1 << 24
 COMMON = 1 << 12
 #: Sets are compared by sketches of this many bits before they are compared in full.
 BITS = 1024
+#: Long sets have a second sketch of this many bits, as all bits of the first are a matter of chance there.
+LONG, LONG_BITS = 1500, 1 << 15
 #: Members of a bucket are compared in blocks of this many.
 BLOCK = 4096
 #: Up to this many pairs of integers are sent to all executors.
@@ -97,6 +99,11 @@ def lowest_linked(percent: int) -> int:
     return -(-percent // (100 - percent)) if percent < 100 else 1 << 62
 
 
+def parities(tokens: np.ndarray, bits: int) -> np.ndarray:
+    """For each of `bits` classes of tokens, whether it has an odd number, packed into bytes."""
+    return np.packbits(np.bincount((tokens % np.uint64(bits)).astype(np.int64), minlength=bits) & 1)
+
+
 def signature(words: np.ndarray, width: int, sizes: np.ndarray, frequent: int, percent: int) -> tuple[int, int | None, np.ndarray, bytes]:
     """Number of shingles, hash of the set, index keys and sketch of one text's words.
 
@@ -111,7 +118,7 @@ def signature(words: np.ndarray, width: int, sizes: np.ndarray, frequent: int, p
     least = np.minimum.reduce([common[k : len(hashes) + k] for k in range(width)])
     tokens = np.unique((least.astype(np.uint64) << np.uint64(58)) | (hashes >> np.uint64(6)))
     n, whole = len(tokens), int(mix(np.bitwise_xor.reduce(mix(tokens))[None] + np.uint64(len(tokens)))[0].astype(np.int64))
-    sketch = np.packbits(np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
+    sketch = parities(tokens, BITS).tobytes()
     if n < lowest_linked(percent):
         return n, whole, tokens[:0], sketch
     missing = n - needed(n, percent) + 1
@@ -190,6 +197,32 @@ def texts_of(pairs: DataFrame, docs: DataFrame, about: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(wanted) if wanted.count() <= SENT else wanted, "row_key").select("node", "text")
 
 
+def still_likely(pairs: DataFrame, docs: DataFrame, about: DataFrame, width: int, percent: int) -> DataFrame:
+    """Leave out pairs of long sets whose second sketches differ in more bits than similar sets differ in tokens.
+
+    The sketches are made for the sets that are in such a pair only.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end, data, offsets in text_blocks(batch.column(1)):
+                sets = shingle_sets(data, offsets, width)
+                bits = [parities(t, LONG_BITS).view(np.int64).tolist() for t in sets]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array([len(t) for t in sets], pa.int64()), pa.array(bits, pa.list_(pa.int64()))], ["node", "n", "bits"])
+
+    with_sizes = pairs
+    for side in "ab":
+        with_sizes = with_sizes.join(about.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}")), side)
+    with_sizes = staged(with_sizes.select("a", "b", (F.least("n_a", "n_b") >= LONG).alias("is_long")), "sized-pairs")
+    long = with_sizes.where("is_long").select("a", "b")
+    bits = staged(texts_of(long, docs, about).mapInArrow(sketch, "node long, n long, bits array<long>").dropDuplicates(["node"]), "long-sketches")
+    for side in "ab":
+        long = long.join(bits.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    likely = long.where((100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * apart)
+    return staged(with_sizes.where("not is_long").select("a", "b").unionAll(likely.select("a", "b")), "likely-pairs")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, about: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar. `about` names the row_key of one text for each node.
 
@@ -211,6 +244,7 @@ def verified(pairs: DataFrame, docs: DataFrame, about: DataFrame, width: int, pe
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["a", "b"])
 
+    pairs = still_likely(pairs, docs, about, width, percent)
     part = F.pmod(F.xxhash64("b"), F.lit(64))  # a node with very many partners is compared in several tasks
     dealt = pairs.withColumn("part", part)
     wanted = dealt.select("a", "part", F.col("b").alias("node")).unionAll(dealt.select("a", "part", F.col("a").alias("node")).distinct())

@@ -35,16 +35,19 @@ def codewords(languages: int, seed: int = 7) -> np.ndarray:
     return max(tries, key=apart)
 
 
-def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram features of a block of texts, each text between spaces, and where each text's begin."""
-    spaced = np.insert(np.append(FOLD[data], [32, 32]), np.repeat(offsets[:-1], 2), 32).astype(np.uint32)
-    grams = (spaced[:-2] << np.uint32(16)) | (spaced[1:-1] << np.uint32(8)) | spaced[2:]
-    return ((grams * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64), offsets[:-1] + 2 * np.arange(len(offsets) - 1)
+def features(data: np.ndarray, offsets: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The n-gram features of a block of texts, each text between spaces, in slices of at most `most`, so that long texts need little memory.
 
-
-def totals(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sums of the rows of `values` from each start to the next."""
-    return np.add.reduceat(values, starts, axis=0)
+    Yields the first text of the slice, where each of its texts begins, and the features.
+    """
+    spaced = np.insert(np.append(FOLD[data], [32, 32]).astype(np.uint8), np.repeat(offsets[:-1], 2), 32)
+    starts = offsets[:-1] + 2 * np.arange(len(offsets) - 1)
+    for at in range(0, len(spaced) - 2, most):
+        own = spaced[at : at + most + 2].astype(np.uint32)
+        grams = (own[:-2] << np.uint32(16)) | (own[1:-1] << np.uint32(8)) | own[2:]
+        first = int(np.searchsorted(starts, at, "right")) - 1
+        inside = starts[first : np.searchsorted(starts, at + len(grams))]
+        yield first, np.maximum(inside - at, 0), ((grams * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int64)
 
 
 @dataclass
@@ -58,9 +61,12 @@ class LanguageModel:
 
     def margins(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each classifier's evidence for each text of a block; it grows with the root of the length."""
-        grams, starts = features(data, offsets)
-        sums = totals(self.weights[grams], starts)
-        return sums / np.sqrt(np.diff(np.append(starts, len(grams))))[:, None]
+        sums, sizes = np.zeros((len(offsets) - 1, self.weights.shape[1])), np.zeros(len(offsets) - 1)
+        for first, starts, grams in features(data, offsets):
+            own = slice(first, first + len(starts))
+            sums[own] += np.add.reduceat(self.weights[grams], starts, axis=0)
+            sizes[own] += np.diff(np.append(starts, len(grams)))
+        return sums / np.sqrt(sizes)[:, None]
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text the language with the least weighted loss, its share of belief, and its lead over the next."""
@@ -94,10 +100,11 @@ def train(docs: DataFrame, labelled: Column, per_language: int = 2000) -> Langua
         for batch in batches:
             own = batch.column(1).to_numpy()
             for first, end, data, offsets in text_blocks(batch.column(0)):
-                grams, starts = features(data, offsets)
-                cells = np.repeat(own[first:end].astype(np.int64), np.diff(np.append(starts, len(grams)))) * FEATURES + grams
-                cells, found = np.unique(cells, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(found)], ["cell", "found"])
+                for text, starts, grams in features(data, offsets):
+                    languages = own[first + text : first + text + len(starts)].astype(np.int64)
+                    cells = np.repeat(languages, np.diff(np.append(starts, len(grams)))) * FEATURES + grams
+                    cells, found = np.unique(cells, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(found)], ["cell", "found"])
 
     counted = sample.where(~held).select("text", "language").mapInArrow(count, "cell long, found long").groupBy("cell").agg(F.sum("found").alias("found")).toArrow()
     counts = np.zeros(len(languages) * FEATURES)
@@ -140,7 +147,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
         model = shared.value
         for batch in batches:
             for first, end, data, offsets in text_blocks(batch.column(1)):
-                plain = totals(np.append((FOLD[data] != 32) & (data < 128), False).astype(np.int32), np.minimum(offsets[:-1], len(data))) * (np.diff(offsets) > 0) > 0
+                plain = np.logical_or.reduceat(np.append((FOLD[data] != 32) & (data < 128), False), offsets[:-1]) & (np.diff(offsets) > 0)
                 has_letter = plain.copy()
                 for i in np.flatnonzero(~plain & (np.diff(offsets) > 0)):
                     has_letter[i] = any(map(str.isalpha, bytes(data[offsets[i] : offsets[i + 1]]).decode()))

@@ -15,12 +15,21 @@ def html_lines(html: Column) -> Column:
     return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def remove_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_repeats: int = 3) -> DataFrame:
+def host_of(url: Column) -> Column:
+    """The host of an address in lower case, also where other parts break the rules; null without one.
+
+    It stands after the scheme and `//`, and after a user name, before the port, path, query or fragment.
+    """
+    host = F.lower(F.regexp_extract(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)", 1))
+    return F.when(host != "", host)
+
+
+def remove_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_repeats: int = 2) -> DataFrame:
     """Drop each line that stands on more than `max_ratio` of its host's pages.
 
     A line is judged by the share of the host's pages that contain it, so a
-    phrase that is common on one site stays on the others. A line on fewer than
-    `min_repeats` pages stays, however few pages the host has.
+    phrase that is common on one site stays on the others. A line that stands on fewer
+    than `min_repeats` pages repeats nothing and stays, whatever its share.
 
     Returns page_id, host, text (the lines kept, in order), n_lines and n_removed
     for every row of `pages`. Pages whose url has no host keep all lines, a null
@@ -29,8 +38,7 @@ def remove_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_repeat
     all pages is no hot spot. A host has at most (lines per page / max_ratio)
     repeated lines, so their list, joined to its pages, is short.
     """
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    lined = pages.select("page_id", host.alias("host"), F.coalesce(html_lines(F.col("html")), F.array().cast("array<string>")).alias("lines"))
+    lined = pages.select("page_id", host_of(F.col("url")).alias("host"), F.coalesce(html_lines(F.col("html")), F.array().cast("array<string>")).alias("lines"))
     known = lined.where("host is not null")
     totals = known.groupBy("host").agg(F.count("*").alias("pages"))
     on_pages = known.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line")).groupBy("host", "line").agg(F.count("*").alias("found")).where(F.col("found") >= min_repeats)

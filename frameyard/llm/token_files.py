@@ -106,4 +106,6 @@ def read_token_files(parts: DataFrame) -> DataFrame:
                     [pa.array(own, mask=own == NULL_ID), pa.array(part["start"] + edges[:-1]), pa.array(np.diff(edges)), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
 
-    return parts.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # Given a number, as the planner would merge a table this small into one task.
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parts.repartition(tasks, "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

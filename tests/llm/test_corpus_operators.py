@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from frameyard.llm import jaccard, jobs, repeats
+from frameyard.llm import jaccard, jobs, language, repeats
 from frameyard.llm.common import search_sorted
 from frameyard.llm.decontaminate import find_benchmark_items
 from frameyard.llm.encoding import WordTable, whole_tokens
@@ -23,6 +23,7 @@ from frameyard.llm.mixing import capped_targets, mix_sources
 from frameyard.llm.neighbours import search
 from frameyard.llm.repeats import keyed, repeated_spans
 from frameyard.llm.sharding import shard_by_size
+from frameyard.llm.token_files import read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size string"
 # Invented words; no real text.
@@ -320,3 +321,56 @@ def test_keys_of_a_text_do_not_grow_with_the_corpus(spark):
         part = spark.createDataFrame(texts[:n], "doc_id long, text string")
         per_text.append(jaccard.marked(part, jaccard.word_counts(part), 3, 90).where("doc_id < 300").agg(F.avg(F.size("keys"))).first()[0])
     assert 0 < per_text[1] <= 1.1 * per_text[0]
+
+
+def test_line_shares_equal_a_count_of_every_line(spark):
+    rng = random.Random(3)
+    hosts = ["my_shop.example", "a.example", "b.example", "[::1]"]
+    urls = {"my_shop.example": "https://my_shop.example/{}", "a.example": "HTTP://user@A.example:80/x|y {}", "b.example": "https://b.example?q={} z", "[::1]": "http://[::1]:8080/{}"}
+    lines = [f"line {k}" for k in range(12)]
+    pages = [(i, h := rng.choice(hosts[: 2 + (i < 60)] + hosts[3:] * (i < 2)), rng.sample(lines, rng.randrange(6))) for i in range(80)]
+    total, found = Counter(h for _, h, _ in pages), Counter((h, x) for _, h, own in pages for x in own)
+    want = {i: "\n".join(x for x in own if found[h, x] < 2 or found[h, x] <= 0.3 * total[h]) for i, h, own in pages}
+    rows = [(i, urls[h].format(i), "".join(f"<p>{x}</p>" for x in own)) for i, h, own in pages]
+    got = remove_site_boilerplate(spark.createDataFrame(rows, "page_id long, url string, html string"), max_ratio=0.3).collect()
+    assert {r.page_id: r.text for r in got} == want and {r.host for r in got} == set(total)
+
+
+def test_long_texts_that_share_a_passage_are_no_near_copies(spark):
+    rng = random.Random(2)
+    words = [f"w{k}" for k in range(3000)]
+    base = rng.choices(words, k=6000)
+    near = base[:5900] + rng.choices(words, k=100)
+    others = [rng.choices(words, k=6000 + i) + base[:60] for i in range(12)]  # these share a passage only
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([base, near, *others])], "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in similarity_groups(docs).collect()}
+    assert groups == {0: 0, 1: 0, **{i: i for i in range(2, 14)}}
+
+
+def test_token_files_are_read_by_several_tasks(spark, folder):
+    docs = jobs.table(spark, folder, "documents")
+    files = [write_token_files(docs.where(F.col("doc_id") % 4 == k), jobs.tokenizer(), end_id=2) for k in range(4)]
+    parts = files[0].union(files[1]).union(files[2]).union(files[3])
+    assert parts.count() == 4
+    assert read_token_files(parts).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_capitalised_nouns_are_not_names(spark):
+    # Sentences made up for the test.
+    item = "Der Hund läuft am Abend mit dem Ball durch den Garten und sucht dann das Haus."
+    other = "Der Mann läuft am Abend mit dem Kind durch den Wald und sucht dann das Auto."
+    assert _holders(spark, item, item, other, f"Davor steht etwas. {item} Danach auch.") == [0, 2]
+
+
+def test_slices_of_long_texts_have_the_same_margins(docs, rows):
+    model = train(docs, F.lit(True))
+    data = [(r[1] or "").encode() for r in rows]
+    block, offsets = np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
+    def grams(most):
+        counts = [Counter() for _ in data]
+        for first, starts, own in language.features(block, offsets, most):
+            for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(own)])):
+                counts[first + k].update(own[a:b].tolist())
+        return counts
+    assert grams(7) == grams(1 << 18) and all(sum(c.values()) == len(d) + 2 for c, d in zip(grams(100)[:-1], data))
+    assert np.isfinite(model.margins(block, offsets)).all()

@@ -21,7 +21,7 @@ MAX_CAPITALS = 0.2
 #: Up to so many benchmark windows are sent to the executors, 8 bytes each, to leave out windows that match none.
 FILTERED = 4_000_000
 #: Distinct words remembered by one Python worker.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 250_000
 
 NUMBER = re.compile(r"[+-]?[$€£¥]?\d[\d.,:/]*%?")
 MEASURED = re.compile(r"[+-]?\d[\d.,]*[a-zµ°]{1,4}")

@@ -115,12 +115,6 @@ class DayRange:
         return max(0, (self.end - self.start).days + 1)
 
 
-def last_date_key(fact: DataFrame, date_col: str = "date_key") -> int | None:
-    """Largest calendar key stored in a fact, None when empty."""
-    v = fact.agg(F.max(date_col)).first()[0]
-    return None if v is None else int(v)
-
-
 def pending_days(
     last_key: int | None,
     dim_date: DataFrame,

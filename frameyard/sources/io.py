@@ -106,10 +106,6 @@ def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
     return {n: read_table(spark, folder, n) for n in names}
 
 
-def feed_frame(spark: SparkSession, feed: str, rows) -> DataFrame:
-    return spark.createDataFrame(rows, feed_schema(feed))
-
-
 def _default(col, run_ts: dt.datetime | None) -> Column:
     if col.default == "now":
         value = F.lit(run_ts) if run_ts is not None else F.current_timestamp()

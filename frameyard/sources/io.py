@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from frameyard.schemas import ALL_TABLES, FEEDS, OBSERVED_TABLES, Table, feed_schema
+from frameyard.schemas import ALL_TABLES, FEEDS, OBSERVED_TABLES, Table
 
 # Marks "no value" in CSV text. A character that never occurs in a feed, so
 # that an unquoted empty field reads as null and a quoted one as "".

@@ -40,22 +40,25 @@ def word_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = [(word_hashes(data, offsets)[0] % np.uint64(SLOTS)).astype(np.int32) for _, _, data, offsets in text_blocks(batch.column(0))]
-            found, times = np.unique(np.concatenate(slots or [np.zeros(0, np.int32)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["slot", "times"])
+            slots = [(word_hashes(data, offsets)[0] % np.uint64(SLOTS)).astype(np.uint32) for _, _, data, offsets in text_blocks(batch.column(0))]
+            found, times = np.unique(np.concatenate(slots or [np.zeros(0, np.uint32)]), return_counts=True)
+            blocks, first = np.unique(found >> 16, return_index=True)
+            parts = list(zip(first, [*first[1:], len(found)]))
+            own = [found[a:b].astype(np.uint16).tobytes() for a, b in parts]
+            packed = [zlib.compress(times[a:b].astype(np.uint32).tobytes(), 1) for a, b in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks.astype(np.int32)), pa.array(own, pa.binary()), pa.array(packed, pa.binary())], ["block", "slots", "times"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, total = {}, 0
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            slots, times = (c.to_numpy() for c in batch.columns)
-            total += int(times.sum())
-            for block in np.unique(slots >> 16):
-                own = slots >> 16 == block
-                sizes.setdefault(int(block), np.zeros(1 << 16, np.uint8))[slots[own] & 0xFFFF] = np.ceil(np.log2(times[own]))
-        yield pa.RecordBatch.from_pylist([{"block": k, "total": total if i == 0 else 0, "sizes": zlib.compress(v.tobytes(), 1)} for i, (k, v) in enumerate(sizes.items())], pa.schema({"block": pa.int32(), "total": pa.int64(), "sizes": pa.binary()}))
-
-    counted = docs.select("text").mapInArrow(count, "slot int, times long").groupBy("slot").agg(F.sum("times").alias("times"))
-    packed = counted.repartition(F.shiftright("slot", 16)).mapInArrow(pack, "block int, total long, sizes binary").collect()
+            for block, slots, times in zip(*(c.to_pylist() for c in batch.columns)):
+                own = sums.setdefault(block, np.zeros(1 << 16, np.int64))
+                own[np.frombuffer(slots, np.uint16)] += np.frombuffer(zlib.decompress(times), np.uint32)
+        rows = [{"block": k, "total": int(v.sum()), "sizes": zlib.compress(np.ceil(np.log2(np.maximum(v, 1))).astype(np.uint8).tobytes(), 1)} for k, v in sums.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema({"block": pa.int32(), "total": pa.int64(), "sizes": pa.binary()}))
+
+    counted = docs.select("text").mapInArrow(count, "block int, slots binary, times binary")
+    packed = counted.repartition("block").mapInArrow(pack, "block int, total long, sizes binary").collect()
     sizes = np.zeros((SLOTS >> 16, 1 << 16), np.uint8)
     for r in packed:
         sizes[r.block] = np.frombuffer(zlib.decompress(r.sizes), np.uint8)
@@ -272,18 +275,18 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     with temporary_tables(docs.sparkSession) as lasting:
         marks = marked(docs, word_counts(docs), width, percent)
         nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"), F.first("n_shingles").alias("n"))
-        keys = staged(nodes.select("node", "n", F.explode("keys").alias("key")), "node-keys")
+        keys = nodes.select("node", "n", F.explode("keys").alias("key"))  # both uses below read the same columns, so Spark shuffles the nodes once
         buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub"), F.min("n").alias("least"), F.max("n").alias("most"))
         # Most buckets are two texts that share a shingle by chance; few of these are of similar size.
         buckets = buckets.where((F.col("members") > 2) | (F.col("members") == 2) & (100 * F.col("least") >= percent * F.col("most"))).drop("least", "most")
-        shared = staged(keys.drop("n").join(buckets, "key"), "shared-keys")
+        shared = staged(keys.join(buckets, "key"), "shared-keys")
         involved = shared.select("node").distinct()
         about = staged(marks.join(involved, "node", "left_semi").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key")), "shared-nodes")
 
         blocks = F.ceil(F.col("members") / BLOCK)
         own = F.pmod(F.xxhash64("node"), blocks)
         first = shared.withColumn("block", F.explode(F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
-        first = first.join(about, "node").withColumn("root", F.col("node"))
+        first = first.join(about.drop("n"), "node").withColumn("root", F.col("node"))
         links = staged(verified(candidates(first, percent, every=False), docs, about, width, percent), "links")
         roots = staged(components(links), "roots")
 
@@ -292,7 +295,7 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
         # Blocks meet in pairs: the pair of blocks i <= j has the number i * blocks + j.
         other = F.sequence(F.lit(0), blocks - 1)
         meeting = F.explode(F.transform(other, lambda j: F.least(own, j) * blocks + F.greatest(own, j)))
-        left = candidates(rooted.join(split, "key").join(about, "node").withColumn("block", meeting), percent, every=True).join(links, ["a", "b"], "left_anti")
+        left = candidates(rooted.join(split, "key").join(about.drop("n"), "node").withColumn("block", meeting), percent, every=True).join(links, ["a", "b"], "left_anti")
         more = staged(verified(staged(left, "similar-pairs"), docs, about, width, percent), "links")
         roots = components(links.unionAll(more)) if more.take(1) else roots
 

@@ -118,7 +118,7 @@ def test_similar_sets_share_an_index_key_however_frequent_their_words(percent):
             other[: n - -(-2 * percent * n // (100 + percent))] += np.uint64(1)
             both = len(np.intersect1d(words, other))
             sizes = np.full(jaccard.SLOTS, 8 if level else 2, np.uint8)
-            (_, a, one, _), (_, b, two, _) = (jaccard.signature(w, 1, sizes, percent) for w in (words, other))
+            (_, a, one, _), (_, b, two, _) = (jaccard.signature(w, 1, sizes, 6, percent) for w in (words, other))
             assert a == b or 100 * both < percent * (2 * n - both) or len(np.intersect1d(one, two))
 
 

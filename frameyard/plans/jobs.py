@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from frameyard.operators import analytics as A
 from frameyard.operators import dimensions as D
 from frameyard.operators import facts as FX
+from frameyard.operators import gallery as G
 from frameyard.operators import history as H
 from frameyard.operators import ingest as I
 from frameyard.operators import propensity as P
@@ -25,6 +26,7 @@ from frameyard.operators import storage as ST
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import stamp_date_key
 from frameyard.plans import ingest as P1
+from frameyard.plans.merging import merge_duplicate_files
 from frameyard.plans.repair import backfill_user_activity
 from frameyard.plans.refresh import DEFAULT_ORIGIN, STEPS, Refresh, RefreshOptions, refresh_warehouse, row_counts
 from frameyard.functions.parsing import typed_bool_or_fail
@@ -494,3 +496,24 @@ def backfill_late_uploads_job(spark: SparkSession, folder: str) -> DataFrame:
     P1.ingest_feeds(src_store, feeds(spark, folder), FEED_RUN_TS)
     refresh_warehouse(wh, {n: src_store.read(n) for n in SOURCE_TABLES}, dt.date(2026, 12, 31), steps=steps)
     return backfill_user_activity(wh, src_store.read("mediafiles"))
+
+
+def companion_tags_job(spark: SparkSession, folder: str) -> DataFrame:
+    """For each tag, the five others of its user that most often go with it."""
+    return G.companion_tags(read_table(spark, folder, "tags"), read_table(spark, folder, "mediafiles_tags"))
+
+
+def uploader_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the users who begin to upload in a month, how many upload again in each later month."""
+    return G.uploader_retention(read_table(spark, folder, "mediafiles"))
+
+
+def search_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the index of words in file, album and tag names, and read it back."""
+    index = G.search_index(*[read_table(spark, folder, n) for n in ("mediafiles", "albums", "tags", "mediafiles_albums", "mediafiles_tags")])
+    return G.write_search_index(index, new_location(spark, "search-index"))
+
+
+def merge_duplicate_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one file per owner and set of duplicates; the files that replaced others."""
+    return merge_duplicate_files(source_store(spark, folder), read_table(spark, folder, "object_inventory")).report

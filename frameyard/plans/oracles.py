@@ -504,6 +504,27 @@ UNION ALL
 SELECT object_storage_url, 'stray', 0, 0, size_bytes
 FROM object_inventory WHERE object_storage_url NOT IN (SELECT object_storage_url FROM mediafiles)"""
 
+# Companions by overlap: a self-join of each user's distinct (file, tag) links, ranked by shared files over all files.
+COMPANION_TAGS_SQL = """
+WITH l AS (SELECT DISTINCT t.user_id, t.id AS tag_id, m.mediafile_id FROM mediafiles_tags m JOIN tags t ON t.id = m.tag_id),
+n AS (SELECT tag_id, count(*) AS files FROM l GROUP BY tag_id),
+p AS (SELECT a.tag_id, b.tag_id AS companion_tag_id, count(*) AS files_together
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.mediafile_id = b.mediafile_id AND a.tag_id <> b.tag_id GROUP BY ALL),
+o AS (SELECT p.*, files_together / (x.files + y.files - files_together) AS overlap
+      FROM p JOIN n x ON x.tag_id = p.tag_id JOIN n y ON y.tag_id = companion_tag_id)
+SELECT o.*, name AS companion_name, row_number() OVER (PARTITION BY tag_id ORDER BY overlap DESC, companion_tag_id) AS rank
+FROM o JOIN tags ON id = companion_tag_id QUALIFY rank <= 5
+"""
+
+UPLOADER_RETENTION_SQL = """
+WITH f AS (SELECT user_id, date_trunc('month', uploaded_datetime::TIMESTAMPTZ AT TIME ZONE 'UTC')::DATE AS month FROM mediafiles),
+c AS (SELECT user_id, min(month) AS cohort_month FROM f GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month),
+g AS (SELECT s.*, unnest(generate_series(cohort_month, (SELECT max(month) FROM f), INTERVAL 1 MONTH))::DATE AS month FROM s)
+SELECT g.cohort_month, g.month, g.cohort_users, count(DISTINCT a.user_id) AS active_users, count(a.user_id) AS files
+FROM g LEFT JOIN (SELECT * FROM f JOIN c USING (user_id)) a ON a.cohort_month = g.cohort_month AND a.month = g.month GROUP BY ALL
+"""
+
 ORACLES = {
     "refresh_warehouse": FIRST_LOAD_ROW_COUNTS_SQL,
     "refresh_same_day_rerun": SAME_DAY_RERUN_SQL,
@@ -552,4 +573,6 @@ ORACLES = {
     "reclaimable_space_by_owner": RECLAIMABLE_SPACE_SQL,
     "uploads_by_preference": UPLOADS_BY_PREFERENCE_SQL,
     "object_store_reconciliation": LOST_AND_STRAY_OBJECTS_SQL,
+    "companion_tags": COMPANION_TAGS_SQL,
+    "uploader_retention": UPLOADER_RETENTION_SQL,
 }

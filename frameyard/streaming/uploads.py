@@ -45,7 +45,7 @@ def _valid(typed: DataFrame) -> F.Column:
     )
 
 
-def _batch_writer(path: str):
+def batch_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
@@ -56,7 +56,7 @@ def _read_feed(spark: SparkSession, feed_dir: str, files_per_trigger: int) -> Da
     return spark.readStream.schema(feed_schema("feed_users_mediafiles")).option("maxFilesPerTrigger", files_per_trigger).parquet(feed_dir)
 
 
-def _latest(spark: SparkSession, path: str, key: list[str], schema_cols: list[str]) -> DataFrame:
+def latest(spark: SparkSession, path: str, key: list[str], schema_cols: list[str]) -> DataFrame:
     updates = spark.read.parquet(path)
     w = Window.partitionBy(*key).orderBy(F.col("batch").desc())
     return updates.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*schema_cols)
@@ -82,21 +82,21 @@ def stream_ingest_uploads(spark: SparkSession, feed_dir: str, out_dir: str, file
     q1 = (
         best.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/files")
-        .foreachBatch(_batch_writer(f"{out_dir}/files"))
+        .foreachBatch(batch_writer(f"{out_dir}/files"))
         .trigger(availableNow=True)
         .start()
     )
     q2 = (
         bad.writeStream.outputMode("append")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-        .foreachBatch(_batch_writer(f"{out_dir}/quarantine"))
+        .foreachBatch(batch_writer(f"{out_dir}/quarantine"))
         .trigger(availableNow=True)
         .start()
     )
     q1.awaitTermination()
     q2.awaitTermination()
     cols = ["object_storage_url", "user_email", "is_favorite", "trashed_datetime", "uploaded_datetime"]
-    return _latest(spark, f"{out_dir}/files", ["object_storage_url"], cols)
+    return latest(spark, f"{out_dir}/files", ["object_storage_url"], cols)
 
 
 def stream_daily_upload_counts(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -110,9 +110,9 @@ def stream_daily_upload_counts(spark: SparkSession, feed_dir: str, out_dir: str,
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/counts")
-        .foreachBatch(_batch_writer(f"{out_dir}/counts"))
+        .foreachBatch(batch_writer(f"{out_dir}/counts"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return _latest(spark, f"{out_dir}/counts", ["user_email", "upload_date"], ["user_email", "upload_date", "files"])
+    return latest(spark, f"{out_dir}/counts", ["user_email", "upload_date"], ["user_email", "upload_date", "files"])

@@ -47,6 +47,8 @@ FAST = [
     "reclaimable_space_by_owner",
     "uploads_by_preference",
     "object_store_reconciliation",
+    "companion_tags",
+    "uploader_retention",
 ]
 
 

@@ -26,6 +26,7 @@ from frameyard.operators import storage as ST
 from frameyard.operators.keys import assign_keys, lookup_keys
 from frameyard.operators.load import stamp_date_key
 from frameyard.plans import ingest as P1
+from frameyard.plans.accounts import export_user_data
 from frameyard.plans.merging import merge_duplicate_files
 from frameyard.plans.repair import backfill_user_activity
 from frameyard.plans.refresh import DEFAULT_ORIGIN, STEPS, Refresh, RefreshOptions, refresh_warehouse, row_counts
@@ -517,3 +518,9 @@ def search_index_job(spark: SparkSession, folder: str) -> DataFrame:
 def merge_duplicate_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one file per owner and set of duplicates; the files that replaced others."""
     return merge_duplicate_files(source_store(spark, folder), read_table(spark, folder, "object_inventory")).report
+
+
+def export_user_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of all that is stored about each user; the list of their files."""
+    names = ("users", "mediafiles", "albums", "tags", "mediafiles_albums", "mediafiles_tags", "user_preferences", "object_inventory", "album_link_log", "preference_log")
+    return export_user_data(read_tables(spark, folder, names), new_location(spark, "user-data"))

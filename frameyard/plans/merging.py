@@ -33,11 +33,11 @@ def files_to_merge(pairs: DataFrame, mediafiles: DataFrame, inventory: DataFrame
     return files.join(kept, ["component", "user_id"]).select("id", "kept_id", "user_id", "object_storage_url", "is_favorite", "size")
 
 
-def relinked(links: DataFrame, merged: DataFrame, column: str) -> DataFrame:
-    """Links of merged files moved to the file that stays, each once under its smallest id. Other links stay as they are."""
-    mapped = links.join(merged.select(F.col("id").alias("mediafile_id"), "kept_id"), "mediafile_id", "left")
-    moved = mapped.where("kept_id is not null").groupBy(F.col("kept_id").alias("mediafile_id"), column).agg(F.min("id").alias("id"))
-    return mapped.where("kept_id is null").select(links.columns).unionByName(moved)
+def relinked(links: DataFrame, merged: DataFrame, moved: str, other: str) -> DataFrame:
+    """Links whose `moved` end was merged, led to the one that stays, each once under its smallest id. Other links stay as they are."""
+    mapped = links.join(merged.select(F.col("id").alias(moved), "kept_id"), moved, "left")
+    led = mapped.where("kept_id is not null").groupBy(F.col("kept_id").alias(moved), other).agg(F.min("id").alias("id"))
+    return mapped.where("kept_id is null").select(links.columns).unionByName(led)
 
 
 def repaired(pairs: DataFrame, merged: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def merge_duplicate_files(store: TableStore, inventory: DataFrame) -> Merge:
         with store.transaction() as tx:
             tx.replace("mediafiles", left.withColumn("is_favorite", F.coalesce("any_favorite", "is_favorite")).select(files.columns))
             for name, column in links.items():
-                tx.replace(name, relinked(store.read(name), merged, column))
+                tx.replace(name, relinked(store.read(name), merged, "mediafile_id", column))
             tx.replace("duplicates", repaired(pairs, merged))
 
         report = kept

@@ -525,6 +525,25 @@ SELECT g.cohort_month, g.month, g.cohort_users, count(DISTINCT a.user_id) AS act
 FROM g LEFT JOIN (SELECT * FROM f JOIN c USING (user_id)) a ON a.cohort_month = g.cohort_month AND a.month = g.month GROUP BY ALL
 """
 
+EXPORTED_FILES_SQL = """
+WITH albums_on AS (
+    SELECT l.mediafile_id, list_sort(list(DISTINCT a.name)) AS names
+    FROM mediafiles_albums l JOIN albums a ON a.id = l.album_id JOIN mediafiles m ON m.id = l.mediafile_id AND m.user_id = a.user_id
+    GROUP BY 1
+), tags_on AS (
+    SELECT l.mediafile_id, list_sort(list(DISTINCT t.name)) AS names
+    FROM mediafiles_tags l JOIN tags t ON t.id = l.tag_id JOIN mediafiles m ON m.id = l.mediafile_id AND m.user_id = t.user_id
+    GROUP BY 1
+)
+SELECT m.user_id, m.id AS mediafile_id, m.object_storage_url, m.is_favorite, m.uploaded_datetime, m.trashed_datetime, o.size_bytes, o.content_type,
+       coalesce(a.names, []) AS album_names, coalesce(t.names, []) AS tag_names
+FROM mediafiles m
+LEFT JOIN object_inventory o USING (object_storage_url)
+LEFT JOIN albums_on a ON a.mediafile_id = m.id
+LEFT JOIN tags_on t ON t.mediafile_id = m.id
+WHERE m.user_id IN (SELECT id FROM users)
+"""
+
 ORACLES = {
     "refresh_warehouse": FIRST_LOAD_ROW_COUNTS_SQL,
     "refresh_same_day_rerun": SAME_DAY_RERUN_SQL,
@@ -575,4 +594,5 @@ ORACLES = {
     "object_store_reconciliation": LOST_AND_STRAY_OBJECTS_SQL,
     "companion_tags": COMPANION_TAGS_SQL,
     "uploader_retention": UPLOADER_RETENTION_SQL,
+    "export_user_data": EXPORTED_FILES_SQL,
 }

@@ -49,6 +49,7 @@ FAST = [
     "object_store_reconciliation",
     "companion_tags",
     "uploader_retention",
+    "export_user_data",
 ]
 
 

@@ -16,11 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from frameyard.schemas import ALL_TABLES, FEEDS, OBSERVED_TABLES, Table
+from frameyard.sources.quoted_csv import csv_rows
 
 # Marks "no value" in CSV text. A character that never occurs in a feed, so
 # that an unquoted empty field reads as null and a quoted one as "".
 _UNUSED_NULL = "\u0000"
 
+_CSV = {
+    "quote": '"',
+    "escape": '"',
+    "mode": "FAILFAST",
+    "nullValue": _UNUSED_NULL,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "columnPruning": "false",
+}
+
 
 def read_feed_csv(
     spark: SparkSession,
@@ -33,34 +45,20 @@ def read_feed_csv(
 
     Every declared column is read before anything is projected, so a short or
     long row always reaches the parser and fails the read. `multiline` allows
-    quoted line breaks at the cost of one task per file.
+    quoted line breaks, at the cost of reading the files once more to find where rows begin.
     """
     cols = columns or FEEDS[feed]
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in cols])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("nullValue", _UNUSED_NULL)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multiline)
-        .option("columnPruning", False)
-        .csv(path)
-    )
-    return df
+    if multiline:
+        return csv_rows(spark, path).select(F.from_csv("text", schema.toDDL(), _CSV).alias("row")).select("row.*")
+    return spark.read.schema(schema).options(header=True, enforceSchema=True, **_CSV).csv(path)
 
 
 def stage_feed_folder(spark: SparkSession, folder: str, staging: str) -> dict[str, DataFrame]:
     """The feeds of a folder with one subfolder of headed CSV files per feed, staged as Parquet under `staging`.
 
     Every file is parsed once and in full, so a ragged row fails here, before
-    anything is loaded. Values may hold quoted line breaks, so a file is one task:
-    large feeds should come as many files.
+    anything is loaded. Values may hold quoted line breaks.
     """
     for feed in FEEDS:
         read_feed_csv(spark, f"{folder.rstrip('/')}/{feed}", feed, multiline=True).write.parquet(f"{staging}/{feed}.parquet")

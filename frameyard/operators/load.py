@@ -6,7 +6,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frameyard.functions.dates import as_date
@@ -15,6 +15,10 @@ from frameyard.operators.keys import assign_keys, max_key
 log = logging.getLogger(__name__)
 
 
+#: Words of 64 bits in the filter for known keys: 2 MB, enough for some millions of keys. Larger batches fill it, and it then keeps every row.
+FILTER_WORDS = 1 << 18
+
+
 class LoadError(RuntimeError):
     """A load step found data that breaks a rule of its target table."""
 
@@ -34,6 +38,27 @@ def first_per_key(batch: DataFrame, key: list[str], order: list[str] | None = No
     return picked.select(*key, *[F.col(f"_w._o{i}").alias(c) for i, c in enumerate(order)], *[F.col(f"_w.{c}") for c in tail]).select(*batch.columns)
 
 
+def possibly_in(df: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of `df` whose key may be in `batch`: all those that are, and few others if the batch is small.
+
+    Two bits for each key of the batch are set in a Bloom filter of fixed size, which reaches the
+    scan of `df` as a scalar subquery. So what is shuffled afterwards grows with the batch, not with `df`.
+    """
+    places = [(F.lit(0), F.lit(24)), (F.lit(32), F.lit(56))]
+
+    def bits(hashed: str) -> list[Column]:
+        at = lambda shift: F.call_function("shiftrightunsigned", hashed, shift)
+        return [F.struct(F.pmod(at(word), F.lit(FILTER_WORDS)).cast("int").alias("word"), F.pmod(at(bit), F.lit(64)).cast("int").alias("bit")) for word, bit in places]
+
+    keys = batch.select(F.xxhash64(*[F.col(k).cast(df.schema[k].dataType) for k in key]).alias("h"))
+    set_bits = keys.select(F.inline(F.array(*bits("h")))).select("word", F.call_function("shiftleft", F.lit(1).cast("long"), "bit").alias("bits"))
+    empty = df.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("long").alias("bits"))
+    words = set_bits.unionAll(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("table")).scalar()
+    probes = [F.getbit(F.get(table, b["word"]), b["bit"]) == 1 for b in bits("_hash")]
+    return df.withColumn("_hash", F.xxhash64(*key)).where(probes[0] & probes[1]).drop("_hash")
+
+
 def insert_if_absent(
     target: DataFrame,
     batch: DataFrame,
@@ -47,7 +72,7 @@ def insert_if_absent(
     Returns only the new rows. Each gets id = max(target id) + its rank by
     `key_order` (the key itself by default), so ids are dense and deterministic.
     """
-    fresh = batch.join(target.select(*key).distinct(), key, "left_anti")
+    fresh = batch.join(possibly_in(target.select(*key), batch, key), key, "left_anti")
     fresh = first_per_key(fresh, key, order)
     if id_col is None:
         return fresh

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from frameyard.operators.keys import assign_keys, lookup_keys
-from frameyard.operators.load import LoadError, first_per_key, insert_if_absent, load_counts, upsert
+from frameyard.operators.load import LoadError, first_per_key, insert_if_absent, load_counts, possibly_in, upsert
 
 
 def test_assign_keys_dense_ordered_and_partition_independent(spark):
@@ -58,3 +59,13 @@ def test_load_counts(spark):
     after = spark.createDataFrame([(1, "a", False), (2, "b", True), (3, "C", False), (4, "d", False)], "k long, n string, is_deleted boolean")
     r = load_counts(before, after, ["k"], deleted_flag="is_deleted").first()
     assert (r.inserted, r.updated, r.deleted, r.unchanged, r.removed) == (1, 1, 1, 1, 0)
+
+
+def test_few_stored_rows_pass_the_filter_of_a_small_batch(spark):
+    stored = spark.range(200_000).select(F.col("id").cast("int").alias("n"), F.concat(F.lit("url-"), "id").alias("url"))
+    batch = spark.createDataFrame([(i, f"url-{i}") for i in (0, 7, 199_999, 200_000)] + [(None, "url-5"), (7, "url-7")], "n long, url string")
+    kept = {(r.n, r.url) for r in possibly_in(stored, batch, ["n", "url"]).collect()}
+    assert {(0, "url-0"), (7, "url-7"), (199_999, "url-199999")} <= kept and len(kept) < 20
+    assert possibly_in(stored, batch.limit(0), ["url"]).count() == 0
+    added = insert_if_absent(stored, batch, ["url"], id_col=None)
+    assert [r.url for r in added.collect()] == ["url-200000"]

@@ -76,22 +76,37 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     return order, np.concatenate([[False], key[1:] == key[:-1]])
 
 
+def previous_factors(position: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The longest-previous-factor array: how much of each string is found at a smaller position.
+
+    `position`: where the strings begin, in suffix order; `common`: the prefix that each shares
+    with the one before (0 for the first). Of all strings at smaller positions, the nearest before
+    and after it in suffix order share most with a string, and a stack finds both.
+    """
+    longest, stack = [0] * len(position), []
+    for i, (here, shared) in enumerate(zip([*position.tolist(), -1], [*common.tolist(), 0])):
+        while stack and stack[-1][0] > here:
+            _, later, below = stack.pop()
+            longest[later] = max(longest[later], shared)
+            shared = min(shared, below)
+        if i < len(longest):
+            longest[i] = shared
+            stack.append((here, i, shared))
+    return np.array(longest, np.int64)
+
+
 def repeated(data: np.ndarray, starts: np.ndarray, position: np.ndarray, copies: np.ndarray, length: int, keep_first: bool) -> np.ndarray:
     """Which `starts` begin a string of `length` bytes that also begins elsewhere, or, with `keep_first`, earlier.
 
-    Neighbours in suffix order with a common prefix of `length` form a run. A start
-    has an earlier match of that length exactly if a smaller position stands before
-    or after it in its run. `position` orders the starts; `copies` tells how many
-    places each stands for.
+    `position` orders the starts; `copies` tells how many places each stands for. Common
+    prefixes shorter than `length` count as none.
     """
     order, same = suffix_order(data, starts, length)
-    run = np.cumsum(~same) - 1
-    heads = np.flatnonzero(~same)
     out = np.zeros(len(starts), bool)
     if keep_first:
-        out[order] = position[order] > np.minimum.reduceat(position[order], heads)[run]
+        out[order] = previous_factors(position[order], np.where(same, length, 0)) >= length
     else:
-        out[order] = np.add.reduceat(copies[order], heads)[run] > 1
+        out[order] = np.add.reduceat(copies[order], np.flatnonzero(~same))[np.cumsum(~same) - 1] > 1
     return out
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions, on rows made up here."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -21,7 +22,7 @@ from frameyard.llm.language import identify_languages, train
 from frameyard.llm.line_dedup import remove_site_boilerplate
 from frameyard.llm.mixing import capped_targets, mix_sources
 from frameyard.llm.neighbours import search
-from frameyard.llm.repeats import keyed, repeated_spans
+from frameyard.llm.repeats import keyed, previous_factors, repeated_spans
 from frameyard.llm.sharding import shard_by_size
 from frameyard.llm.token_files import read_token_files, write_token_files
 
@@ -374,3 +375,12 @@ def test_slices_of_long_texts_have_the_same_margins(docs, rows):
         return counts
     assert grams(7) == grams(1 << 18) and all(sum(c.values()) == len(d) + 2 for c, d in zip(grams(100)[:-1], data))
     assert np.isfinite(model.margins(block, offsets)).all()
+
+
+@pytest.mark.parametrize("text", ["", "a", "aaaaaaa", "abcabcabxabcab", "mississippi", "zyxwvu"])
+def test_longest_previous_factors_equal_brute_force(text):
+    shared = lambda i, j: len(os.path.commonprefix([text[i:], text[j:]]))
+    order = sorted(range(len(text)), key=lambda i: text[i:])
+    common = [0, *(shared(i, j) for i, j in zip(order, order[1:]))][: len(order)]
+    wanted = [max((shared(i, j) for j in range(i)), default=0) for i in order]
+    assert previous_factors(np.array(order, int), np.array(common, int)).tolist() == wanted

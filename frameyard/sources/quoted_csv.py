@@ -8,6 +8,7 @@ first: a block begins inside a value exactly if an odd number of quotes come bef
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -58,7 +59,7 @@ def csv_rows(spark: SparkSession, path: str) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = joined_lines((row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), inside_at.value)
-        while part := [row for row, _ in zip(found, range(10_000))]:
+        while part := list(islice(found, 10_000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), _PARTS)], schema=_PARTS)
 
     parts = lines.mapInArrow(join, "path string, block long, begins boolean, ends boolean, header boolean, text string")

@@ -55,3 +55,8 @@ def test_blocks_give_the_rows_of_the_whole_file(spark, name, request):
 def test_a_row_with_too_few_or_many_values_fails(spark, row):
     with pytest.raises(Exception, match="MALFORMED"):
         read_feed_csv(spark, _folder(f"a,b,c\n1,2,3\n{row}\n"), columns=COLUMNS, multiline=True).select("a").collect()
+
+
+def test_no_row_of_a_long_file_is_lost(spark):
+    folder = _folder("a,b,c\n" + "".join(f'{i},"x\n{i}",\n' for i in range(25_000)))
+    assert {int(r.a) for r in read_feed_csv(spark, folder, columns=COLUMNS, multiline=True).collect()} == set(range(25_000))

@@ -40,3 +40,16 @@ def test_dense_rows_are_not_shuffled(spark):
     last_expansion = plan.index("Generate explode(sequence(from")
     assert "Exchange" not in plan[:last_expansion]
     assert "Exchange" in plan[last_expansion:]
+
+
+def test_stored_days_take_little_space(spark, store):
+    users, days = 5000, 31
+    dim = spark.range(users).selectExpr("id as user_id", "id + 1 as id")
+    media = spark.range(users).selectExpr("(id * 7919) % 5000 as user_id", "timestamp'2026-01-05' as uploaded_datetime", "cast(null as timestamp) as trashed_datetime", "false as is_favorite")
+    rows = user_daily_activity(dim, media, DayRange(START, START + dt.timedelta(days - 1)), START, 1)
+    with store.transaction() as tx:
+        tx.append("fact_mediafile_activity", rows, placed=True)
+    stored = store.read("fact_mediafile_activity")
+    assert stored.count() == users * days
+    sizes = stored.selectExpr("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert sum(r.file_size for r in sizes) < 2 * users * days

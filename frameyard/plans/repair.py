@@ -53,11 +53,9 @@ def backfill_user_activity(store: TableStore, mediafiles: DataFrame, user_groups
     groups = differing_groups(stored.where(on_wrong_days), fresh(dim_user).where(on_wrong_days), GRAIN + MEASURES, group)
     changed = F.expr(group).isin(groups)
 
-    before = stored.where(on_wrong_days & changed).select(*GRAIN, F.struct(*MEASURES).alias("before"))
+    before = stored.where(on_wrong_days & changed)
     after = fresh(dim_user.where(F.expr(group.replace("user_key", "id")).isin(groups))).where(on_wrong_days)
-    rows = after.select(*GRAIN, F.struct(*MEASURES).alias("after")).join(before, GRAIN, "left").where(~F.col("after").eqNullSafe(F.col("before")))
-    added = F.col("before").isNull()
-    report = rows.groupBy("user_key").agg(F.min("date_key").alias("first"), F.count_if(~added).alias("rows_changed"), F.count_if(added).alias("rows_added"))
+    report = _corrections(before, after)
     first_date = F.date_add(F.lit(day0), (F.col("first") - key0).cast("int")).alias("first_date")
     report = staged(report.select("user_key", first_date, "rows_changed", "rows_added"), "corrections")
 
@@ -67,6 +65,26 @@ def backfill_user_activity(store: TableStore, mediafiles: DataFrame, user_groups
     return report
 
 
+def _corrections(before: DataFrame, after: DataFrame) -> DataFrame:
+    """user_key, first (date key), rows_changed and rows_added for each user whose rows `before` lack rows of `after`.
+
+    A user's measures rarely change, so for each value of them the days of a month that have it are
+    kept as bits of one number. Tasks do so before the shuffle, which no dense row enters.
+    """
+    month, bit = F.floor(F.col("date_key") / 31).alias("month"), F.expr("shiftleft(1L, cast(pmod(date_key, 31) as int))")
+    none = F.lit(0).cast("long")
+    sides = before.select("user_key", month, *MEASURES, bit.alias("old"), none.alias("new")).unionAll(after.select("user_key", month, *MEASURES, none.alias("old"), bit.alias("new")))
+    values = sides.groupBy("user_key", "month", *MEASURES).agg(F.bit_or("old").alias("old"), F.bit_or("new").alias("new"))
+    wrong = F.col("new").bitwiseAND(F.bitwise_not("old"))
+    months = values.groupBy("user_key", "month").agg(F.bit_or("old").alias("stored"), F.bit_or(wrong).alias("wrong")).where("wrong != 0")
+    # The lowest bit that is set has as many bits below it as its place.
+    first = F.expr("month * 31 + bit_count((wrong & -wrong) - 1)")
+    added = F.bit_count(F.col("wrong").bitwiseAND(F.bitwise_not("stored")))
+    return months.groupBy("user_key").agg(
+        F.min(first).alias("first"), F.sum(F.bit_count("wrong") - added).alias("rows_changed"), F.sum(added).alias("rows_added")
+    )
+
+
 # Dimensions that follow a source table: the table, the column with its id, and the columns copied from it.
 FOLLOWED = {
     "dim_user": ("users", "user_id", ["email", "display_name"]),

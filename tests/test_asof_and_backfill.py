@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from frameyard.operators.asof import as_of
 from frameyard.plans.refresh import refresh_warehouse
-from frameyard.plans.repair import backfill_user_activity
+from frameyard.plans.repair import _corrections, backfill_user_activity
 
 NOON = dt.datetime(2026, 1, 1, 12)
 STEPS = ("dim_user", "dim_date", "fact_mediafile_activity")
@@ -64,3 +64,14 @@ def test_late_files_and_users_are_backfilled_once(spark, store):
 
 def test_nothing_stored_needs_no_backfill(spark, store):
     assert not backfill_user_activity(store, sources(spark, [1], [(1, 1, NOON)])["mediafiles"]).collect()
+
+
+def test_corrections_are_counted_without_shuffling_dense_rows(spark):
+    schema = "user_key long, date_key long, num_files_uploaded_today long, total_files long, total_trashed_files long"
+    before = [(1, d, 0, 1, 0) for d in range(1, 101)] + [(2, d, 0, 5, 0) for d in range(1, 101)]
+    after = [(1, d, int(d == 40), 1 + (d >= 40), 0) for d in range(1, 103)] + [(2, d, 0, 5, 0) for d in range(1, 101)] + [(3, d, 0, 0, 0) for d in range(31, 101)]
+    before, after = (spark.createDataFrame(rows, schema) for rows in (before, after))
+    got = _corrections(before, after)
+    assert sorted(map(tuple, got.collect())) == [(1, 40, 61, 2), (3, 31, 0, 70)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "partial_bit_or" in plan[plan.rindex("Exchange") :]

@@ -127,6 +127,20 @@ def differing_groups(a: DataFrame, b: DataFrame, columns: list[str], group: str)
     return sorted(r[0] for r in both.where(~same).select(F.coalesce("a.group", "b.group")).collect())
 
 
+def changed_rows(a: DataFrame, b: DataFrame, day: str | None = None, groups: int = 4096) -> DataFrame:
+    """Rows that only one of two versions of a table holds, counted as often as they are missing in the other.
+
+    Hash sums of groups of rows are compared first: those of each `day`, a column with a
+    bounded number of values, or else `groups` groups by hash. Only groups that differ are shuffled.
+    """
+    group = day or f"pmod(xxhash64({', '.join(f'`{c}`' for c in a.columns)}), {groups})"
+    differ = differing_groups(a, b, a.columns, group)
+    if not differ:
+        return a.limit(0)
+    a, b = (f.where(F.expr(group).isin(differ)) for f in (a, b))
+    return b.exceptAll(a).unionByName(a.exceptAll(b))
+
+
 def uneven_days(rows: DataFrame, decl: Table, key: str, entities: DataFrame, dim_date: DataFrame) -> list[int]:
     """Date keys of a dense snapshot that do not have exactly one complete row for each of `entities` (column id).
 

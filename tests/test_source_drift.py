@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from frameyard.operators.quality import changed_rows
 from frameyard.plans.repair import source_drift
 
 T0, T1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
@@ -32,3 +33,12 @@ def test_every_difference_is_found(spark):
         got = [tuple(r) for r in source_drift(dimensions, sources, ranges).collect()]
         assert set(got) == want and len(got) == len(want)
     assert not source_drift({**dimensions, **{n: dimensions[n].where("id < 0") for n in dimensions}}, {n: s.where("id < 0") for n, s in sources.items()}).collect()
+
+
+def test_changed_rows_are_found_in_the_groups_that_differ(spark):
+    a = spark.createDataFrame([(d, k) for d in range(5) for k in range(4)] + [(2, 1)], "date_key long, k long")
+    b = spark.createDataFrame([(d, k) for d in range(5) for k in range(4) if (d, k) != (3, 3)] + [(4, 9)], "date_key long, k long")
+    for day in ("date_key", None):
+        assert sorted(map(tuple, changed_rows(a, b, day).collect())) == [(2, 1), (3, 3), (4, 9)]
+        same = changed_rows(a, a, day)
+        assert not same.collect() and "Exchange" not in same._jdf.queryExecution().executedPlan().toString()

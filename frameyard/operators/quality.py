@@ -155,9 +155,22 @@ def uneven_days(rows: DataFrame, decl: Table, key: str, entities: DataFrame, dim
     return sorted(r.date_key or 0 for r in days.where(~(same & F.col("is_filled") & F.col("is_day").isNotNull())).select("date_key").collect())
 
 
-def integrity_report(tables: dict[str, DataFrame], decls: dict[str, Table]) -> DataFrame:
-    """One report over many tables, parents taken from the same set."""
-    return _union([table_checks(n, tables[n], decls[n], tables) for n in decls if n in tables])
+def integrity_report(tables: dict[str, DataFrame], decls: dict[str, Table], dense: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """One report over many tables, parents taken from the same set.
+
+    `dense` names daily snapshots, with their entity column and its dimension. Only
+    their days that lack the one complete row per entity are checked row by row, as
+    no other day can break a rule.
+    """
+    checked = dict(tables)
+    for name, (key, dimension) in (dense or {}).items():
+        if name in tables:
+            entities = tables[dimension]
+            if "is_deleted" in entities.columns:
+                entities = entities.where(~F.col("is_deleted"))
+            wrong = uneven_days(tables[name], decls[name], key, entities, tables["dim_date"])
+            checked[name] = tables[name].where(F.col("date_key").isNull() | F.col("date_key").isin(wrong)) if wrong else tables[name].limit(0)
+    return _union([table_checks(n, checked[n], decls[n], tables) for n in decls if n in tables])
 
 
 def assert_clean(report: DataFrame, what: str) -> None:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from frameyard.operators.load import LoadError
-from frameyard.operators.quality import hash_sums
+from frameyard.operators.quality import hash_sums, integrity_report
 from frameyard.plans.refresh import Refresh, RefreshOptions, assert_dense
+from frameyard.schemas import WAREHOUSE_TABLES
 
 SCHEMA = "date_key long, bridge_tag_key long, event_type string, event_count long"
 
@@ -60,3 +61,14 @@ def test_sums_per_day_are_taken_before_the_shuffle(spark):
     plan = spark.range(100).withColumn("day", F.col("id") % 3).groupBy("day").agg(*hash_sums("id"))._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange hashpartitioning(day")
     assert plan.count("Exchange") == 1 and "partial_sum" in plan[exchange:]
+
+
+def test_only_uneven_days_are_checked_row_by_row(spark, snapshot):
+    rows, parents = snapshot
+    schema = "album_key long, date_key long, mediafile_count long, favorites_count long, trashed_count long"
+    decls, dense = {"fact_album_stats": WAREHOUSE_TABLES["fact_album_stats"]}, {"fact_album_stats": ("album_key", "dim_album")}
+    for fact, days in ((rows, 0), (rows + [rows[0], (8, 2, None, 0, 0)], 2)):  # the rows, and how many days are uneven
+        tables = {**parents, "fact_album_stats": spark.createDataFrame(fact, schema)}
+        report = integrity_report(tables, decls, dense)
+        assert sorted(report.collect()) == sorted(integrity_report(tables, decls).collect())
+        assert report._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 0 or days

@@ -88,7 +88,16 @@ def explode_names(feed: DataFrame, list_column: str, name: str) -> DataFrame:
 
     Items lose U+0020 spaces at both ends; empty items drop; repeats stay.
     """
-    return feed.select("object_storage_url", F.explode(split_names(F.col(list_column))).alias(name))
+    return feed.select(*[c for c in ("object_storage_url", "mediafile_id", "user_id") if c in feed.columns], F.explode(split_names(F.col(list_column))).alias(name))
+
+
+def known_files(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed rows whose URL is a known file, with mediafile_id and user_id in place of the URL.
+
+    The album and tag steps take names of such rows as well, and then need no join by URL of their own.
+    """
+    f = files.select("object_storage_url", F.col("id").alias("mediafile_id"), "user_id")
+    return feed.join(f, "object_storage_url").drop("object_storage_url")
 
 
 def explode_album_names(feed: DataFrame) -> DataFrame:
@@ -101,6 +110,8 @@ def explode_tag_names(feed: DataFrame) -> DataFrame:
 
 def _owned_items(items: DataFrame, name_col: str, files: DataFrame) -> DataFrame:
     """(mediafile_id, user_id, name) of items whose URL is a known file; repeats collapse."""
+    if "mediafile_id" in items.columns:  # of `known_files`
+        return items.select("mediafile_id", "user_id", F.col(name_col).alias("name")).distinct()
     f = files.select(F.col("id").alias("mediafile_id"), "user_id", "object_storage_url")
     return items.join(f, "object_storage_url").select("mediafile_id", "user_id", F.col(name_col).alias("name")).distinct()
 
@@ -143,7 +154,9 @@ def ingest_tag_links(names: DataFrame, files: DataFrame, tags: DataFrame, links:
 
 # ----- pairs and preferences -------------------------------------------------------------
 def resolved_pairs(feed: DataFrame, files: DataFrame) -> DataFrame:
-    """(id_1, id_2) of feed pairs whose two URLs are both known files."""
+    """(id_1, id_2) of feed pairs whose two URLs are both known files; pairs that have these columns already stay as they are."""
+    if "id_1" in feed.columns:
+        return feed
     f1 = files.select(F.col("object_storage_url").alias("object_storage_url_1"), F.col("id").alias("id_1"))
     f2 = files.select(F.col("object_storage_url").alias("object_storage_url_2"), F.col("id").alias("id_2"))
     return feed.join(f1, "object_storage_url_1").join(f2, "object_storage_url_2").select("id_1", "id_2")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frameyard.operators import ingest as I
+from frameyard.session import staged
 from frameyard.sources.store import TableStore
 
 INGEST_ORDER = (
@@ -45,13 +46,17 @@ def plan_ingest(feeds: dict[str, DataFrame], tables: dict[str, DataFrame], run_t
     users = tables["users"].unionByName(new["users"])
     new["mediafiles"] = I.ingest_mediafiles(up, users, tables["mediafiles"])
     files = tables["mediafiles"].unionByName(new["mediafiles"])
+    # URLs are long, so each feed is joined to the files by URL only once.
+    pairs = staged(I.resolved_pairs(feeds["feed_duplicates"], files), "reported-pairs")
+    feeds = dict(feeds, feed_duplicates=pairs)
     if validate:
         I.assert_batch_ok(I.ingest_violations(feeds, tables["users"], users, files))
-    album_names = I.explode_album_names(feeds["feed_albums_tags"])
+    named = staged(I.known_files(feeds["feed_albums_tags"], files), "named-files")
+    album_names = I.explode_album_names(named)
     new["albums"] = I.ingest_albums(album_names, files, tables["albums"], run_ts)
     albums = tables["albums"].unionByName(new["albums"])
     new["mediafiles_albums"] = I.ingest_album_links(album_names, files, albums, tables["mediafiles_albums"])
-    tag_names = I.explode_tag_names(feeds["feed_albums_tags"])
+    tag_names = I.explode_tag_names(named)
     new["tags"] = I.ingest_tags(tag_names, files, tables["tags"], run_ts)
     tags = tables["tags"].unionByName(new["tags"])
     new["mediafiles_tags"] = I.ingest_tag_links(tag_names, files, tags, tables["mediafiles_tags"])

@@ -163,7 +163,8 @@ def candidates(members: DataFrame, percent: int, every: bool) -> DataFrame:
         """How far each pair is from being ruled out; below 0 it can't be similar."""
         (n, sketch), (sizes, table) = one, many
         apart = np.bitwise_count(table ^ sketch).sum(1, dtype=np.int64)
-        return (100 - percent) * (sizes + n) - (100 + percent) * apart
+        fits = 100 * np.minimum(sizes, n) >= percent * np.maximum(sizes, n)  # a sketch has too few bits to tell a long set from a short one
+        return np.where(fits, (100 - percent) * (sizes + n) - (100 + percent) * apart, -1)
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         here, nodes, roots, sizes, table = None, [], [], np.zeros(64, np.int64), np.zeros((64, BITS // 64), np.uint64)
@@ -275,7 +276,7 @@ def similarity_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Dat
     with temporary_tables(docs.sparkSession) as lasting:
         marks = marked(docs, word_counts(docs), width, percent)
         nodes = marks.where("size(keys) > 0").groupBy("node").agg(F.first("keys").alias("keys"), F.first("n_shingles").alias("n"))
-        keys = nodes.select("node", "n", F.explode("keys").alias("key"))  # both uses below read the same columns, so Spark shuffles the nodes once
+        keys = nodes.select("node", "n", F.explode("keys").alias("key")).repartition("key")  # both uses below read the same columns, so Spark shuffles nodes and keys once
         buckets = keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("hub"), F.min("n").alias("least"), F.max("n").alias("most"))
         # Most buckets are two texts that share a shingle by chance; few of these are of similar size.
         buckets = buckets.where((F.col("members") > 2) | (F.col("members") == 2) & (100 * F.col("least") >= percent * F.col("most"))).drop("least", "most")

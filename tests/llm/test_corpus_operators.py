@@ -348,6 +348,16 @@ def test_long_texts_that_share_a_passage_are_no_near_copies(spark):
     assert groups == {0: 0, 1: 0, **{i: i for i in range(2, 14)}}
 
 
+@pytest.mark.parametrize("every", [True, False])
+def test_sets_of_very_different_size_are_not_compared(spark, every):
+    rng = np.random.default_rng(5)
+    sets = [rng.integers(1, 1 << 62, n).astype(np.uint64) for n in (900, 9000)]
+    sets.append(np.concatenate([sets[1][:-100], sets[0][:100]]))  # near the long set only
+    rows = [(1, 0, i, i, len(tokens), jaccard.parities(tokens, jaccard.BITS).tobytes()) for i, tokens in enumerate(sets)]
+    members = spark.createDataFrame(rows, "key long, block long, node long, root long, n long, sketch binary")
+    assert [tuple(r) for r in jaccard.candidates(members, 80, every).collect()] == [(1, 2)]
+
+
 def test_token_files_are_read_by_several_tasks(spark, folder):
     docs = jobs.table(spark, folder, "documents")
     files = [write_token_files(docs.where(F.col("doc_id") % 4 == k), jobs.tokenizer(), end_id=2) for k in range(4)]

@@ -105,6 +105,17 @@ def table_checks(name: str, df: DataFrame, decl: Table, parents: dict[str, DataF
     return _union(parts)
 
 
+def keys_in_use(name: str, new: DataFrame, stored: DataFrame, decl: Table) -> DataFrame:
+    """(check_name, failures) like `table_checks`: `stored` rows that already have a key of `new` rows, for each unique rule."""
+    parts = []
+    for key, where in [(k, None) for k in decl.unique] + list(decl.partial_unique):
+        mine, theirs = (df.where(where) if where else df for df in (new, stored))
+        label = f"unique:{name}.{','.join(key)}" + (f" where {where}" if where else "")
+        taken = theirs.select(*key).join(mine.select(*key), list(key), "left_semi")
+        parts.append(taken.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(F.lit(label).alias("check_name"), "failures"))
+    return _union(parts)
+
+
 def hash_sums(*columns: str) -> list[Column]:
     """Aggregates that are equal for equal collections of rows, in any order, and next to never for others.
 

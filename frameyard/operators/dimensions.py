@@ -165,6 +165,26 @@ def preferences_open(dim: DataFrame, prefs: DataFrame, dim_user: DataFrame, run_
     return assign_keys(new, ["user_preferences_id"], max_key(dim), "id").select(*DIM_USER_PREFERENCES.column_names)
 
 
+def keyed_tag_links(links: DataFrame, mediafiles: DataFrame, dim_mediafile: DataFrame, dim_tag: DataFrame) -> DataFrame:
+    """Tag links with both ends loaded, as warehouse keys, and when their file was trashed.
+
+    The file-side joins all use the file id, so they share one partitioning;
+    the tag side is joined last, where adaptive execution splits a hot tag.
+    """
+    files = mediafiles.select(F.col("id").alias("mediafile_id"), "trashed_datetime")
+    keyed = links.select(F.col("id").alias("mediafiles_tags_id"), "mediafile_id", "tag_id").join(files, "mediafile_id")
+    keyed = lookup_keys(keyed, dim_mediafile, "mediafile_id", "mediafile_key", dim_on="mediafile_id")
+    keyed = lookup_keys(keyed, dim_tag, "tag_id", "tag_key", dim_on="tag_id")
+    return keyed.select("mediafiles_tags_id", "mediafile_key", "tag_key", "trashed_datetime")
+
+
+def live_on(keyed: DataFrame, run_date) -> DataFrame:
+    """The links of `keyed_tag_links` whose file is not trashed before end(run_date)."""
+    end = day_end(F.lit(as_date(run_date)))
+    live = keyed.where(F.col("trashed_datetime").isNull() | (F.col("trashed_datetime") >= end))
+    return live.select("mediafiles_tags_id", "mediafile_key", "tag_key")
+
+
 def live_tag_links(
     links: DataFrame,
     mediafiles: DataFrame,
@@ -173,19 +193,8 @@ def live_tag_links(
     run_date,
 ) -> DataFrame:
     """Tag links live on run_date, as warehouse keys: both ends loaded and the file not trashed
-    before end(run_date). The tag's deleted flag and the upload time play no part.
-
-    The file-side joins all use the file id, so they share one partitioning;
-    the tag side is joined last, where adaptive execution splits a hot tag.
-    """
-    end = day_end(F.lit(as_date(run_date)))
-    files = mediafiles.where(F.col("trashed_datetime").isNull() | (F.col("trashed_datetime") >= end)).select(
-        F.col("id").alias("mediafile_id")
-    )
-    live = links.select(F.col("id").alias("mediafiles_tags_id"), "mediafile_id", "tag_id").join(files, "mediafile_id")
-    live = lookup_keys(live, dim_mediafile, "mediafile_id", "mediafile_key", dim_on="mediafile_id")
-    live = lookup_keys(live, dim_tag, "tag_id", "tag_key", dim_on="tag_id")
-    return live.select("mediafiles_tags_id", "mediafile_key", "tag_key")
+    before end(run_date). The tag's deleted flag and the upload time play no part."""
+    return live_on(keyed_tag_links(links, mediafiles, dim_mediafile, dim_tag), run_date)
 
 
 def bridge_close(bridge: DataFrame, live: DataFrame, run_date) -> DataFrame:

@@ -120,10 +120,12 @@ class RefreshOptions:
 class Refresh:
     """One refresh run over a store; `run()` executes the steps in order."""
 
-    def __init__(self, store: TableStore, sources: dict[str, DataFrame], options: RefreshOptions):
+    def __init__(self, store: TableStore, sources: dict[str, DataFrame], options: RefreshOptions, tag_links: DataFrame | None = None):
         self.store = store
         self.src = sources
         self.opt = options
+        # Stored result of `keyed_tag_links`, if several runs share it.
+        self.tag_links = tag_links
         self.run_date = as_date(options.run_date)
         self.origin = as_date(options.origin)
 
@@ -212,10 +214,13 @@ class Refresh:
         self._publish([("replace", "dim_user_preferences", closed.unionByName(opened), None)])
 
     def bridge_tags_mediafiles(self):
-        live = D.live_tag_links(
-            self.src["mediafiles_tags"], self.src["mediafiles"], self.read("dim_mediafile"), self.read("dim_tag"), self.run_date
-        )
-        live = staged(live, "live-links")
+        if self.tag_links is not None:
+            live = D.live_on(self.tag_links, self.run_date)
+        else:
+            live = D.live_tag_links(
+                self.src["mediafiles_tags"], self.src["mediafiles"], self.read("dim_mediafile"), self.read("dim_tag"), self.run_date
+            )
+            live = staged(live, "live-links")
         name = "bridge_tags_mediafiles"
         rows = staged(D.bridge_close(self.store.read_current(name), live, self.run_date), "bridge-rows")
         opened = D.bridge_open(rows, live, self.run_date, max_key(self.read(name)))
@@ -300,6 +305,20 @@ def refresh_warehouse(store: TableStore, sources: dict[str, DataFrame], run_date
     return opt
 
 
+def refresh_tagging(store: TableStore, sources: dict[str, DataFrame], days) -> None:
+    """Refresh the tag bridge and the tagging events for each of `days` in turn, from one state of the source.
+
+    The day only decides which files are trashed by then, so the links are joined to
+    their files and to the stored dimensions once. Each day is published as it finishes.
+    """
+    with temporary_tables(store.spark):
+        links = D.keyed_tag_links(sources["mediafiles_tags"], sources["mediafiles"], store.read("dim_mediafile"), store.read("dim_tag"))
+        links = staged(links, "tag-links")
+        for day in days:
+            with temporary_tables(store.spark):
+                Refresh(store, sources, RefreshOptions(day, steps=("bridge_tags_mediafiles", "fact_tagging_activity")), links).run()
+
+
 def refresh_from_database(store: TableStore, url: str, run_date, origin=DEFAULT_ORIGIN, properties: dict | None = None, **kw) -> RefreshOptions:
     """Refresh from an operational database that goes on changing: all tables show the moment the run began.
 

@@ -53,3 +53,13 @@ def test_stored_days_take_little_space(spark, store):
     assert stored.count() == users * days
     sizes = stored.selectExpr("_metadata.file_path", "_metadata.file_size").distinct().collect()
     assert sum(r.file_size for r in sizes) < 2 * users * days
+
+
+def test_a_task_finishes_a_day_of_many_users_before_the_next(spark):
+    days = 40
+    dim = spark.range(1000).selectExpr("id as user_id", "id + 1 as id")
+    media = spark.range(1000).selectExpr("id as user_id", "timestamp'2026-01-05' as uploaded_datetime", "timestamp'2026-01-20' as trashed_datetime", "false as is_favorite")
+    rows = user_daily_activity(dim, media, DayRange(START, START + dt.timedelta(days - 1)), START, 1)
+    tasks = rows.select("date_key", "user_key").rdd.glom().map(lambda part: [tuple(r) for r in part]).collect()
+    assert sum(map(len, tasks)) == 1000 * days
+    assert all(part == sorted(part) for part in tasks)
